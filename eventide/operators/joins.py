@@ -117,3 +117,64 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
 
 def first_of(c: Column) -> Column:
     return F.first(c, ignorenulls=True)
+
+
+def validity_intervals(entries: DataFrame, keys: list[str], ts: str, tiebreak: str,
+                       value_cols: list[str]) -> DataFrame:
+    """Turns timestamped entries of a slowly changing dimension into
+    ``[valid_from, valid_to)`` intervals per key.
+
+    An entry is in force from its time until the next entry of its key (the
+    greatest ``(ts, tiebreak)`` wins at equal times, so superseded entries get
+    an empty interval and are dropped); the last one never expires
+    (``valid_to`` null).  One task per key sorts that key's entries, which is
+    fine for dimensions whose size follows the period length (rate lists,
+    reference data), not the fact volume.
+    """
+    w = Window.partitionBy(*keys).orderBy(ts, tiebreak)
+    return (entries.select(*keys, ts, tiebreak, *value_cols)
+                   .withColumn("valid_to", F.lead(ts).over(w))
+                   .withColumnRenamed(ts, "valid_from")
+                   .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+
+
+def intervals_by_bucket(intervals: DataFrame, horizon: Column, bucket_seconds: float) -> DataFrame:
+    """One row per interval and time bucket it overlaps (adds ``_b``).
+
+    Open intervals are cut at ``horizon`` (the latest fact time), so the
+    result is bounded by (number of buckets in the period) x (keys) plus the
+    number of intervals.
+    """
+    width = int(bucket_seconds * MICROS["s"])
+    first = F.floor(F.unix_micros("valid_from") / width).cast("long")
+    last_us = F.coalesce(F.unix_micros("valid_to") - 1, F.unix_micros(horizon))
+    last = F.floor(last_us / width).cast("long")
+    buckets = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
+    return intervals.withColumn("_b", F.explode(buckets))
+
+
+def asof_dimension(facts: DataFrame, intervals: DataFrame, keys: list[str], fact_ts: Column,
+                   value_cols: list[str], bucket_seconds: float = 60,
+                   broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Left-joins each fact to the interval of its key in force at ``fact_ts``
+    (``valid_from <= t < valid_to``).
+
+    Facts and intervals meet on (key, time bucket); each fact sees only the
+    few intervals of its bucket.  The bucketed intervals are broadcast when a
+    count proves them small enough, else both sides are shuffled.  With no
+    ``keys``, a fact matches one interval per dimension key in force.
+    """
+    width = int(bucket_seconds * MICROS["s"])
+    horizon = facts.select(F.max(fact_ts)).scalar()
+    dim = intervals_by_bucket(intervals, horizon, bucket_seconds).select(
+        *[F.col(k).alias("_d_" + k) for k in keys], "_b", "valid_from", "valid_to",
+        *[F.col(c).alias("_d_" + c) if c in keys else F.col(c) for c in value_cols])
+    dim, _ = broadcast_if_small(dim, broadcast_rows)
+    f = facts.withColumn("_t", fact_ts).withColumn(
+        "_fb", F.floor(F.unix_micros("_t") / width).cast("long"))
+    cond = [F.col("_fb") == F.col("_b")]
+    cond += [F.col(k) == F.col("_d_" + k) for k in keys]
+    cond += [F.col("valid_from") <= F.col("_t"),
+             F.col("valid_to").isNull() | (F.col("_t") < F.col("valid_to"))]
+    joined = f.join(dim, on=cond, how="left")
+    return joined.drop("_fb", "_b", *["_d_" + k for k in keys])
