@@ -36,3 +36,8 @@ def epoch_ms(ts: str | Column) -> Column:
 
 def millis_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))) / F.lit(1000)
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS["d"])).cast("int"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import utc_day
 from eventide.operators.joins import asof_dimension, broadcast_if_small, validity_intervals
 from eventide.plans.inputs import raw, records
 
@@ -146,7 +147,7 @@ def invoice_usd_totals_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     settled = current_versions(raw(spark, base_dir, "invoices")).where(
         F.col("settled_at").isNotNull())
     conv = convert_in_force(settled, rate_entries(spark, base_dir), F.col("settled_at"))
-    return (conv.groupBy("organization_id", F.to_date("settled_at").alias("day"))
+    return (conv.groupBy("organization_id", utc_day("settled_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("invoices"),
                      F.sum("converted_amount").alias("usd_total"),
                      F.sum((~F.col("rate_found")).cast("long")).alias("unrated")))

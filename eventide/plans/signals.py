@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.signals import breaks_cycle, emergency_flag, out_of_range, phase_count
-from eventide.functions.time import bucket_of, floor_time, millis_between
+from eventide.functions.time import bucket_of, floor_time, millis_between, utc_day
 from eventide.operators.sequential import (arrival_chunk, max_before, previous_row,
                                            running_aggregate)
 from eventide.operators.windows import rollup_by_end, running_window_totals, window_sums
@@ -78,7 +78,7 @@ def true_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def emergency_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     e = events(spark, base_dir)
-    return (e.groupBy(KEY, F.to_date("event_ts").alias("day"))
+    return (e.groupBy(KEY, utc_day("event_ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("phases"),
                   F.sum(emergency_flag()).alias("emergency_phases"))
              .withColumn("share", F.col("emergency_phases") / F.col("phases")))

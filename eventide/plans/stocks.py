@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_time
+from eventide.functions.time import floor_time, utc_day
 from eventide.operators.joins import asof_within, broadcast_if_small
 from eventide.operators.sequential import arrival_chunk, max_before
 from eventide.operators.sketches import distinct_estimate
@@ -202,7 +202,7 @@ def approx_quantity_quantiles(spark: SparkSession, base_dir: str,
 def approx_distinct_accounts_by_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct accounts per stock and UTC day, with exact trade counts."""
     t = records(spark, base_dir, "trades")
-    return (t.groupBy("stock_id", F.to_date("event_ts").alias("day"))
+    return (t.groupBy("stock_id", utc_day("event_ts").alias("day"))
              .agg(distinct_estimate("account_id").alias("accounts_estimate"),
                   F.count(F.lit(1)).alias("trades")))
 
