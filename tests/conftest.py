@@ -11,6 +11,7 @@ def spark():
     s = build_session("local[4]", "eventide-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     })
     sc = s.sparkContext
