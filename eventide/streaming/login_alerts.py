@@ -21,6 +21,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from eventide.operators.sequential import arrival_chunk
 from eventide.plans.inputs import raw
+from eventide.plans.logins import LOGIN_ALERTS_IN_ARRIVAL_ORDER_SQL
 from eventide.session import run_dir
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
 from eventide.sources.sinks import read_hourly_json, write_stream_hourly_json
@@ -125,3 +126,7 @@ def login_alerts_stream(spark: SparkSession, base_dir: str, batches: int = 5) ->
             "event_ts", f"{root}/alerts", f"{root}/checkpoint").trigger(availableNow=True).start()
         q.awaitTermination()
     return read_hourly_json(spark, f"{root}/alerts", ALERT_SCHEMA).drop("hour")
+
+
+# The live judge must end with the arrival-order alerts of the batch job.
+LOGIN_ALERTS_STREAM_SQL = LOGIN_ALERTS_IN_ARRIVAL_ORDER_SQL

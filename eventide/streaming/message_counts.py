@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.sequential import arrival_chunk, max_before, running_aggregate
 from eventide.plans.inputs import raw
+from eventide.plans.messages import MESSAGE_COUNTS_JOB_SQL
 from eventide.session import run_dir
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
@@ -95,3 +96,7 @@ def _run(spark, feed, root, order):
     return (spark.read.schema("user_name string, window_start timestamp, window_end timestamp, "
                               "count long").parquet(f"{root}/sink")
                  .where(F.col("user_name").isNull() | (F.col("user_name") != FLUSH_USER)))
+
+
+# The replay must end with what the batch job computes over the same rows.
+CHECKPOINT_RESUME_SQL = MESSAGE_COUNTS_JOB_SQL

@@ -7,15 +7,16 @@ import pytest
 
 from compare import assert_same, data_dir, duck
 
-MODULES = ["stocks", "signals", "logins", "invoices", "vehicles", "messages", "words",
-           "audit"]
+MODULES = ["plans.stocks", "plans.signals", "plans.logins", "plans.invoices", "plans.vehicles",
+           "plans.messages", "plans.words", "plans.audit", "streaming.exports",
+           "streaming.message_counts", "streaming.login_alerts"]
 
 
 def _pairs():
     out = []
     for m in MODULES:
         try:
-            mod = importlib.import_module(f"eventide.plans.{m}")
+            mod = importlib.import_module(f"eventide.{m}")
         except ModuleNotFoundError:
             continue
         for name in dir(mod):
@@ -29,7 +30,7 @@ def _pairs():
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,query", _pairs())
 def test_query_matches_statement(spark, sf, module, query):
-    mod = importlib.import_module(f"eventide.plans.{module}")
+    mod = importlib.import_module(f"eventide.{module}")
     base = data_dir(sf)
     df = getattr(mod, query)(spark, base)
     assert_same(df, duck(base), getattr(mod, query.upper() + "_SQL"))
