@@ -19,7 +19,8 @@ _LEFT, _RIGHT = "_left_row", "_right_row"
 def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
                 right_ts: str, right_tiebreak: str, right_cols: dict[str, str],
                 tolerance_seconds: float, inclusive: bool = False,
-                bucket_seconds: float = 900, matched_ts: str | None = None) -> DataFrame:
+                bucket_seconds: float = 900, matched_ts: str | None = None,
+                distinct_inputs: bool = False) -> DataFrame:
     """Gives every left row the newest right row of its key within a lookback.
 
     The match is the right row with the greatest ``(right_ts, right_tiebreak)``
@@ -31,6 +32,10 @@ def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
     the following bucket when it lies within ``tolerance`` of that bucket's
     start, so every candidate of a left row is in the left row's bucket.  At
     most two copies of a right row exist; no pair of rows is ever enumerated.
+
+    With ``distinct_inputs``, exact repeats on either side are dropped after
+    the shuffle: both sides are hash-partitioned on (key, bucket) once, and
+    the de-duplication, the union and the scan reuse that partitioning.
     """
     width = int(max(bucket_seconds, tolerance_seconds) * MICROS["s"])
     tol = int(tolerance_seconds * MICROS["s"])
@@ -64,6 +69,9 @@ def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
         F.struct(F.col(right_ts).alias("_ts"),
                  *[F.col(src).alias(out) for out, src in right_cols.items()]).alias(_RIGHT),
     )
+    if distinct_inputs:
+        lhs = lhs.repartition(*keys, "_b").distinct()
+        rhs = rhs.repartition(*keys, "_b").distinct()
     w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", "_tie")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = lhs.unionByName(rhs).withColumn(

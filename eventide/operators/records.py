@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, key: list[str] | None = None,
+                     exact: bool = True) -> DataFrame:
     """One row per record.
 
-    With ``key``, rows sharing the key are redeliveries of one record (equal in
-    every column), so any one of them stands for it.  Without a key, exact
-    repeats collapse.  Both are a hash aggregate with a map-side partial step,
-    so a hot record costs one combined row per map task.
+    Rows sharing ``key`` are redeliveries of one record and equal in every
+    column, so collapsing exact repeats keeps one row per record.  That is a
+    hash aggregate on the whole row with a map-side partial step (a hot record
+    costs one combined row per map task); ``dropDuplicates(key)`` would plan
+    a sort-based ``first()`` per column instead.  ``key`` documents the
+    record identity; pass ``exact=False`` when copies may differ outside it.
     """
-    return df.dropDuplicates(key) if key else df.distinct()
+    return df.distinct() if exact or not key else df.dropDuplicates(key)
 
 
 def delivery_stats(df: DataFrame, key: list[str], name: str) -> DataFrame:

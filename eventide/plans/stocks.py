@@ -33,18 +33,19 @@ def _money(c):
 
 def price_trades(trades: DataFrame, prices: DataFrame,
                  lookback_seconds: float = QUOTE_LOOKBACK_SECONDS) -> DataFrame:
-    """Every trade with ``stock_price`` / ``transaction_amount`` (null when unpriced)
-    and ``quote_ts``."""
+    """Every distinct trade with ``stock_price`` / ``transaction_amount`` (null
+    when unpriced) and ``quote_ts``.  Redelivered rows of either input are
+    dropped inside the join's single shuffle."""
     priced = asof_within(
         trades, prices, keys=["stock_id"], left_ts="event_ts", right_ts="event_ts",
         right_tiebreak="seq", right_cols={"stock_price": "price"},
-        tolerance_seconds=lookback_seconds, matched_ts="quote_ts")
+        tolerance_seconds=lookback_seconds, matched_ts="quote_ts", distinct_inputs=True)
     return priced.withColumn("transaction_amount",
                              F.col("stock_price") * F.col("quantity"))
 
 
 def all_trades_priced(spark: SparkSession, base_dir: str) -> DataFrame:
-    return price_trades(records(spark, base_dir, "trades"), records(spark, base_dir, "prices"))
+    return price_trades(raw(spark, base_dir, "trades"), raw(spark, base_dir, "prices"))
 
 
 def asof_join(spark: SparkSession, base_dir: str) -> DataFrame:
