@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Timestamps built and read back in tests are UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 
