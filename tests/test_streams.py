@@ -27,3 +27,15 @@ def test_invoice_merge_is_idempotent(spark):
     assert spark_rows(invoice_table.read_table(spark, table)) == once
     ids = invoice_table.read_table(spark, table).groupBy("id").count().where("count > 1")
     assert ids.count() == 0
+
+
+def test_no_delay_stream_counts_or_drops_every_event(spark):
+    from eventide.streaming.signal_metrics import run_no_delay_job
+    base = data_dir("sf0.001")
+    windows, dropped = run_no_delay_job(spark, base, batches=4)
+    counted = windows.agg(F.sum("phases")).first()[0]
+    events = raw(spark, base, "phase_events").select("event_id").distinct().count()
+    assert counted + dropped == events
+    assert dropped > 0
+    keys = windows.groupBy("intersection_id", "window_start").count().where("count > 1")
+    assert keys.count() == 0
