@@ -23,30 +23,45 @@ def _cols(names):
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                 carry: list[str], prefix: str = "prev_") -> DataFrame:
+                 carry: list[str], prefix: str = "prev_",
+                 last_per: list[str] | None = None) -> DataFrame:
     """Adds ``prefix + c`` for every ``c`` in ``carry``: the value of the row
     just before this one within its key, in ``order`` (null for a key's first row).
 
     ``bucket`` must not decrease along ``order`` (e.g. the hour of an event
-    time, or an arrival offset divided by a chunk size).
+    time, or an arrival offset divided by a chunk size).  The last row of each
+    non-empty bucket is handed to the next non-empty bucket of its key as an
+    extra leading row, so one partitioned scan answers every row.
+
+    With ``last_per``, of the rows of a key sharing the ``last_per`` values
+    only the last in ``order`` is kept (exact copies collapse too), and
+    "previous" means the previous kept row.  ``bucket`` must then be a function
+    of the ``last_per`` columns.  This fuses that de-duplication into the same
+    scan, and the per-bucket summary can be taken from the raw rows.
     """
     b = df.withColumn(_BUCKET, bucket)
-    inner = Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
     packed = F.struct(*[F.col(c) for c in carry])
-    scanned = (b.withColumn("_prev", F.lag(packed).over(inner))
-                .withColumn("_first", F.row_number().over(inner) == 1))
-    # Last row of every non-empty bucket, handed to the next non-empty bucket.
     last = b.groupBy(*keys, _BUCKET).agg(
-        F.max_by(packed, F.struct(*_cols(order))).alias("_last"))
-    handoff = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BUCKET))
-    ).select(*keys, _BUCKET, "_carry")
-    joined = scanned.join(handoff, on=[*keys, _BUCKET], how="left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.withColumn("_p", prev)
+        F.max_by(packed, F.struct(*_cols(order))).alias("_p"))
+    handoff = (last.withColumn("_p", F.lag("_p").over(Window.partitionBy(*keys).orderBy(_BUCKET)))
+                   .where(F.col("_p").isNotNull())
+                   .withColumn("_k", F.lit(0)))
+    rows = b.withColumn("_p", packed).withColumn("_k", F.lit(1))
+    scan = Window.partitionBy(*keys, _BUCKET).orderBy("_k", *_cols(order))
+    out = rows.unionByName(handoff, allowMissingColumns=True)
+    if last_per:
+        instant = F.struct(*[F.col(c) for c in last_per])
+        nxt = F.lead(instant).over(scan)
+        out = out.withColumn("_keep", (F.col("_k") == 0) | nxt.isNull() | (nxt != instant))
+        before = scan.rowsBetween(Window.unboundedPreceding, -1)
+        out = (out.withColumn("_prev", F.last(F.when(F.col("_keep"), F.col("_p")), ignorenulls=True)
+                              .over(before))
+                  .where((F.col("_k") == 1) & F.col("_keep")).drop("_keep"))
+    else:
+        out = out.withColumn("_prev", F.lag("_p").over(scan)).where(F.col("_k") == 1)
     for c in carry:
-        out = out.withColumn(prefix + c, F.col("_p." + c))
-    return out.drop("_prev", "_first", "_carry", "_p", _BUCKET)
+        out = out.withColumn(prefix + c, F.col("_prev." + c))
+    return out.drop("_p", "_k", "_prev", _BUCKET)
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
@@ -59,42 +74,34 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
     Each output column aggregates the rows of the key up to this row (or up to
     the row before it when ``include_current`` is false).  Ties in ``order``
     must not occur.  ``bucket`` must not decrease along ``order``.
+
+    Every bucket gets one extra leading row holding the aggregates of all
+    earlier buckets of its key (from a per-bucket summary), so a single scan
+    partitioned by (key, bucket) yields the running values.
     """
     sums, mins, maxs = sums or {}, mins or {}, maxs or {}
+    specs = ([(n, e, F.sum) for n, e in sums.items()] + [(n, e, F.min) for n, e in mins.items()]
+             + [(n, e, F.max) for n, e in maxs.items()])
     b = df.withColumn(_BUCKET, bucket)
+    for n, e, _ in specs:
+        b = b.withColumn("_v_" + n, e)
+    totals = b.groupBy(*keys, _BUCKET).agg(*[agg("_v_" + n).alias("_v_" + n)
+                                            for n, _, agg in specs])
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(
+        *keys, _BUCKET, F.count(F.lit(1)).over(before).alias("_n"),
+        *[agg("_v_" + n).over(before).alias("_v_" + n) for n, _, agg in specs])
+    carry = earlier.where(F.col("_n") > 0).drop("_n").withColumn("_k", F.lit(0))
+    rows = b.withColumn("_k", F.lit(1))
     end = 0 if include_current else -1
-    inner = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
-             .rowsBetween(Window.unboundedPreceding, end))
-    for name, expr in sums.items():
-        b = b.withColumn("_in_" + name, F.sum(expr).over(inner))
-    for name, expr in mins.items():
-        b = b.withColumn("_in_" + name, F.min(expr).over(inner))
-    for name, expr in maxs.items():
-        b = b.withColumn("_in_" + name, F.max(expr).over(inner))
-
-    totals = b.groupBy(*keys, _BUCKET).agg(
-        *[F.sum(e).alias("_t_" + n) for n, e in sums.items()],
-        *[F.min(e).alias("_t_" + n) for n, e in mins.items()],
-        *[F.max(e).alias("_t_" + n) for n, e in maxs.items()],
-    )
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1)
-    prefix = totals.select(
-        *keys, _BUCKET,
-        *[F.sum("_t_" + n).over(before).alias("_b_" + n) for n in sums],
-        *[F.min("_t_" + n).over(before).alias("_b_" + n) for n in mins],
-        *[F.max("_t_" + n).over(before).alias("_b_" + n) for n in maxs],
-    )
-    out = b.join(prefix, on=[*keys, _BUCKET], how="left")
-    for n in sums:
-        out = out.withColumn(n, F.coalesce(F.col("_in_" + n), F.lit(0)) +
-                             F.coalesce(F.col("_b_" + n), F.lit(0)))
-    for n in mins:
-        out = out.withColumn(n, F.least(F.col("_in_" + n), F.col("_b_" + n)))
-    for n in maxs:
-        out = out.withColumn(n, F.greatest(F.col("_in_" + n), F.col("_b_" + n)))
-    drop = [p + n for p in ("_in_", "_b_") for n in [*sums, *mins, *maxs]]
-    return out.drop(*drop, _BUCKET)
+    scan = (Window.partitionBy(*keys, _BUCKET).orderBy("_k", *_cols(order))
+            .rowsBetween(Window.unboundedPreceding, end))
+    out = rows.unionByName(carry, allowMissingColumns=True)
+    for n, _, agg in specs:
+        out = out.withColumn(n, agg("_v_" + n).over(scan))
+    if sums:
+        out = out.fillna(0, subset=list(sums))
+    return out.where(F.col("_k") == 1).drop("_k", _BUCKET, *["_v_" + n for n, _, _ in specs])
 
 
 def arrival_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000) -> Column:
@@ -124,3 +131,17 @@ def max_before(df: DataFrame, order_col: str, value: Column, out_col: str,
         chunk = arrival_chunk(df, order_col, rows_per_chunk)
     return running_aggregate(df, keys or [], [order_col], chunk,
                              maxs={out_col: value}, include_current=False)
+
+
+def max_before_records(df: DataFrame, order_col: str, value: Column, out_col: str,
+                       chunk: Column | None = None) -> DataFrame:
+    """``max_before`` over rows as delivered, then one row per record.
+
+    Redelivered copies share ``order_col`` and every other column; a copy
+    scanned after its twin sees the twin's value, which never exceeds what
+    the record itself carries.  Keeping the smaller result per record gives
+    exactly the watermark over the distinct records, with the de-duplication
+    done after the scan's shuffle rather than before it.
+    """
+    scanned = max_before(df, order_col, value, out_col, chunk=chunk)
+    return scanned.groupBy(*df.columns).agg(F.min(out_col).alias(out_col))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.signals import breaks_cycle, emergency_flag, out_of_range, phase_count
 from eventide.functions.time import bucket_of, floor_time, millis_between, utc_day
-from eventide.operators.sequential import (arrival_chunk, max_before, previous_row,
+from eventide.operators.sequential import (arrival_chunk, max_before_records, previous_row,
                                            running_aggregate)
 from eventide.operators.windows import rollup_by_end, running_window_totals, window_sums
 from eventide.plans.inputs import raw, records
@@ -85,7 +85,11 @@ def emergency_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_per_instant(e: DataFrame) -> DataFrame:
-    """Of events of one intersection at one instant, the latest arrival wins."""
+    """Of events of one intersection at one instant, the latest arrival wins.
+
+    Redelivered copies share their ``seq``, so this also drops them; no
+    separate de-duplication is needed before it.
+    """
     return (e.groupBy(KEY, "event_ts")
              .agg(F.max_by(F.struct(*[c for c in EVENT_COLUMNS if c not in (KEY, "event_ts")]),
                            "seq").alias("_e"))
@@ -99,7 +103,7 @@ def event_time_reorder(spark: SparkSession, base_dir: str) -> DataFrame:
     The position is a running count scanned per (intersection, day), so one
     busy intersection does not end up in a single task.
     """
-    kept = one_per_instant(events(spark, base_dir))
+    kept = one_per_instant(raw(spark, base_dir, "phase_events"))
     ranked = running_aggregate(kept, [KEY], ["event_ts"], bucket_of("event_ts", 86_400),
                                sums={"position": F.lit(1).cast("long")})
     return ranked.select(*EVENT_COLUMNS, F.col("position").cast("long"))
@@ -109,6 +113,18 @@ def _with_previous(kept: DataFrame, order: str, bucket) -> DataFrame:
     return previous_row(kept, [KEY], [order], bucket, ["event_id", "phase", "event_ts"])
 
 
+def _in_time_order(spark, base_dir) -> DataFrame:
+    """Each intersection's events in event-time order, the latest arrival per
+    instant kept, with the previous kept event's id, phase and time.
+
+    One shuffle on (intersection, hour): copies and superseded events are
+    dropped inside the ordered scan rather than by a separate aggregate.
+    """
+    return previous_row(raw(spark, base_dir, "phase_events"), [KEY], ["event_ts", "seq"],
+                        bucket_of("event_ts", 3600), ["event_id", "phase", "event_ts"],
+                        last_per=["event_ts"])
+
+
 def _violations(paired: DataFrame) -> DataFrame:
     bad = breaks_cycle(F.col("prev_phase"), F.col("phase"))
     return paired.where(bad).select(
@@ -125,14 +141,11 @@ def phase_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def signal_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cycle-rule breaks after putting each intersection's events in event-time order."""
-    kept = one_per_instant(events(spark, base_dir))
-    return _violations(_with_previous(kept, "event_ts", bucket_of("event_ts", 3600)))
+    return _violations(_in_time_order(spark, base_dir))
 
 
 def _consecutive(spark, base_dir):
-    kept = one_per_instant(events(spark, base_dir))
-    return _with_previous(kept, "event_ts", bucket_of("event_ts", 3600)).where(
-        F.col("prev_event_id").isNotNull())
+    return _in_time_order(spark, base_dir).where(F.col("prev_event_id").isNotNull())
 
 
 def phase_durations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,9 +172,11 @@ def signal_gaps(spark: SparkSession, base_dir: str,
 
 def with_arrival_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct events with ``watermark_ts``: the newest event time delivered before each."""
-    chunk = arrival_chunk(raw(spark, base_dir, "phase_events"), "seq")
-    return max_before(events(spark, base_dir), "seq", F.col("event_ts"), "watermark_ts",
-                      chunk=chunk)
+    e = raw(spark, base_dir, "phase_events")
+    # Redelivered copies share seq and event_ts, so they cannot move the
+    # watermark of any other record; de-duplicate after the scan.
+    return max_before_records(e, "seq", F.col("event_ts"), "watermark_ts",
+                              chunk=arrival_chunk(e, "seq"))
 
 
 def _tumbling_start():

@@ -137,7 +137,9 @@ def stock_metrics(priced: DataFrame, lateness_seconds: float = METRIC_LATENESS_S
 def stock_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prices every trade and publishes both per-minute metrics."""
     chunk = arrival_chunk(raw(spark, base_dir, "trades"), "seq")
-    return stock_metrics(_priced(spark, base_dir), chunk=chunk)
+    # Priced trades feed two metrics and the watermark scan: stage them once
+    # in the checkpoint folder instead of pricing three times.
+    return stock_metrics(_priced(spark, base_dir).checkpoint(), chunk=chunk)
 
 
 def retained_prices(spark: SparkSession, base_dir: str) -> DataFrame:

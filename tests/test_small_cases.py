@@ -6,7 +6,6 @@ and values are made up for the tests.
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.signals import breaks_cycle
