@@ -88,13 +88,16 @@ def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
                   right_ts: str, lower_seconds: float, upper_seconds: float,
-                  bucket_seconds: float = 60) -> DataFrame:
+                  bucket_seconds: float = 60, distinct_inputs: bool = False) -> DataFrame:
     """Inner join of rows with equal keys and
     ``left_ts + lower <= right_ts <= left_ts + upper`` (both bounds inclusive).
 
     The right side is keyed by its time bucket; a left row is sent to every
     bucket its range touches (two at most when the bucket is wider than the
     range), so each matching pair meets in exactly one bucket.
+
+    With ``distinct_inputs``, exact repeats on either side are dropped inside
+    the join's shuffle on (key, bucket) instead of by a shuffle of their own.
     """
     width = int(max(bucket_seconds, upper_seconds - lower_seconds) * MICROS["s"])
     lo = int(lower_seconds * MICROS["s"])
@@ -104,6 +107,9 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
         "_b", F.explode(F.sequence(F.floor((lt + lo) / width).cast("long"),
                                    F.floor((lt + hi) / width).cast("long"))))
     r_b = right.withColumn("_b", F.floor(F.unix_micros(F.col(right_ts)) / width).cast("long"))
+    if distinct_inputs:
+        l_b = l_b.repartition(*keys, "_b").distinct()
+        r_b = r_b.repartition(*keys, "_b").distinct()
     l_al, r_al = l_b.alias("l"), r_b.alias("r")
     cond = [F.col("l._b") == F.col("r._b")]
     cond += [F.col("l." + k) == F.col("r." + k) for k in keys]

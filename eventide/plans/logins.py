@@ -14,7 +14,7 @@ from eventide.functions.time import floor_time
 from eventide.operators.firstseen import determination, mark_known
 from eventide.operators.graph import connected_components
 from eventide.operators.sketches import distinct_estimate
-from eventide.plans.inputs import raw, records
+from eventide.plans.inputs import raw
 
 TRACKED = {"location_id": ("locations", "known_location"),
            "device_id": ("devices", "known_device")}
@@ -27,7 +27,7 @@ ARRIVAL_ORDER = ["seq"]
 def judge_logins(logins: DataFrame, history: DataFrame | None,
                  order: list[str] = EVENT_TIME_ORDER) -> DataFrame:
     """Every login with ``known_location``, ``known_device`` and its label."""
-    marked = mark_known(logins, history, "user_id", TRACKED, order)
+    marked = mark_known(logins, history, "user_id", TRACKED, order, distinct_events=True)
     return marked.withColumn("determination",
                              determination(F.col("known_location"), F.col("known_device")))
 
@@ -38,25 +38,25 @@ def alerts_of(judged: DataFrame) -> DataFrame:
 
 def login_determination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct login with its label, PASSED included."""
-    judged = judge_logins(records(spark, base_dir, "logins"), raw(spark, base_dir, "login_history"))
+    judged = judge_logins(raw(spark, base_dir, "logins"), raw(spark, base_dir, "login_history"))
     return judged.select("transaction_id", "user_id", "known_location", "known_device",
                          "determination")
 
 
 def first_seen_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts with no stored history: every user's first login alerts."""
-    return alerts_of(judge_logins(records(spark, base_dir, "logins"), None))
+    return alerts_of(judge_logins(raw(spark, base_dir, "logins"), None))
 
 
 def login_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts after seeding known values from the stored history."""
-    return alerts_of(judge_logins(records(spark, base_dir, "logins"),
+    return alerts_of(judge_logins(raw(spark, base_dir, "logins"),
                                   raw(spark, base_dir, "login_history")))
 
 
 def login_alerts_in_arrival_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts as a live judge sees them: earlier means arrived earlier."""
-    return alerts_of(judge_logins(records(spark, base_dir, "logins"),
+    return alerts_of(judge_logins(raw(spark, base_dir, "logins"),
                                   raw(spark, base_dir, "login_history"), ARRIVAL_ORDER))
 
 
@@ -102,7 +102,7 @@ def login_history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_users_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users per location and hour, with exact login counts."""
-    logins = records(spark, base_dir, "logins").where(F.col("location_id").isNotNull())
+    logins = raw(spark, base_dir, "logins").where(F.col("location_id").isNotNull())
     return (logins.groupBy("location_id", floor_time("event_ts", 3600).alias("hour_start"))
                   .agg(distinct_estimate("user_id").alias("users_estimate"),
                        F.count(F.lit(1)).alias("logins")))
