@@ -37,6 +37,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and a sum of edge hashes: one small aggregate per round."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, edges: DataFrame,
                          max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; the
@@ -46,12 +56,15 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     # Orient every edge from the larger to the smaller id.
     cur = cur.select(F.greatest("src", "dst").alias("src"),
                      F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    cur_sig = _signature(cur)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        changed = (nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count())
-        cur = nxt
-        if changed == 0:
+        nxt_sig = _signature(nxt)
+        # Equal (count, hash sum) is checked exactly before stopping.
+        if nxt_sig == cur_sig and _same_edges(cur, nxt):
+            cur = nxt
             break
+        cur, cur_sig = nxt, nxt_sig
     # After convergence every edge points a node at its component's minimum.
     parent = cur.groupBy("src").agg(F.min("dst").alias("component"))
     return (nodes.join(parent, nodes.node == parent.src, "left")

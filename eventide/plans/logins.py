@@ -109,22 +109,29 @@ def approx_distinct_users_by_location(spark: SparkSession, base_dir: str) -> Dat
 
 
 def shared_device_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users joined through shared devices, in clusters of two or more."""
-    edges = (raw(spark, base_dir, "logins")
-             .where(F.col("device_id").isNotNull())
-             .select(F.concat(F.lit("u:"), "user_id").alias("src"),
-                     F.concat(F.lit("d:"), "device_id").alias("dst"))
-             .distinct())
+    """Users joined through shared devices, in clusters of two or more.
+
+    Only a device used by two or more users links anyone, so the iterative
+    components run on those devices' edges alone; every user left in that
+    graph shares a device with someone.  A cluster's device count then covers
+    all devices its members used, shared or not.
+    """
+    used = (raw(spark, base_dir, "logins").where(F.col("device_id").isNotNull())
+            .select("user_id", "device_id").distinct())
+    shared = (used.groupBy("device_id").agg(F.count(F.lit(1)).alias("_users"))
+                  .where(F.col("_users") >= 2).select("device_id"))
+    edges = (used.join(shared, "device_id")
+                 .select(F.concat(F.lit("u:"), "user_id").alias("src"),
+                         F.concat(F.lit("d:"), "device_id").alias("dst")))
     comp = connected_components(spark, edges)        # node, component
-    users = (comp.where(F.col("node").startswith("u:"))
-                 .select(F.expr("substring(node, 3)").alias("user_id"), "component"))
-    devices = (comp.where(F.col("node").startswith("d:"))
-                   .groupBy("component").agg(F.count(F.lit(1)).alias("devices")))
-    sizes = users.groupBy("component").agg(F.min("user_id").alias("cluster_id"),
-                                           F.count(F.lit(1)).alias("cluster_size"))
-    return (users.join(sizes, "component").join(devices, "component")
-                 .where(F.col("cluster_size") >= 2)
-                 .select("user_id", "cluster_id", "cluster_size", "devices"))
+    members = (comp.where(F.col("node").startswith("u:"))
+                   .select(F.expr("substring(node, 3)").alias("user_id"), "component"))
+    sizes = members.groupBy("component").agg(F.min("user_id").alias("cluster_id"),
+                                             F.count(F.lit(1)).alias("cluster_size"))
+    devices = (members.join(used, "user_id").groupBy("component")
+                      .agg(F.count_distinct("device_id").alias("devices")))
+    return (members.join(sizes, "component").join(devices, "component")
+                   .select("user_id", "cluster_id", "cluster_size", "devices"))
 
 
 _JUDGED_SQL = """

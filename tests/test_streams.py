@@ -39,3 +39,37 @@ def test_no_delay_stream_counts_or_drops_every_event(spark):
     assert dropped > 0
     keys = windows.groupBy("intersection_id", "window_start").count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_shared_device_clusters_match_union_find(spark):
+    # Brute force: union-find over the collected (user, device) pairs.
+    from eventide.plans.logins import shared_device_clusters
+    base = data_dir("odd")
+    pairs = raw(spark, base, "logins").where("device_id IS NOT NULL") \
+        .select("user_id", "device_id").distinct().collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in pairs:
+        a, b = find(("u", r.user_id)), find(("d", r.device_id))
+        if a != b:
+            parent[a] = b
+    groups = {}
+    for r in pairs:
+        groups.setdefault(find(("u", r.user_id)), set()).add(r.user_id)
+    devs = {}
+    for r in pairs:
+        devs.setdefault(find(("u", r.user_id)), set()).add(r.device_id)
+    want = set()
+    for root, users in groups.items():
+        if len(users) >= 2:
+            for u in users:
+                want.add((u, min(users), len(users), len(devs[root])))
+    got = {(r.user_id, r.cluster_id, r.cluster_size, r.devices)
+           for r in shared_device_clusters(spark, base).collect()}
+    assert got == want and want
