@@ -210,6 +210,22 @@ def approx_distinct_accounts_by_stock(spark: SparkSession, base_dir: str) -> Dat
                   F.count(F.lit(1)).alias("trades")))
 
 
+def quote_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute price bars per stock from its quotes: open, high, low, close.
+
+    Bad ticks (a price of 0 or below) are left out.  Open and close are the
+    first and last quote by (time, arrival offset), so a later arrival at the
+    same instant closes the bar.  A partial aggregate per map task keeps the
+    shuffle to one row per (stock, minute, task).
+    """
+    q = records(spark, base_dir, "prices").where(F.col("price") > 0)
+    order = F.struct("event_ts", "seq")
+    return (q.groupBy("stock_id", floor_time("event_ts", 60).alias("window_start"))
+             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
+                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+                  F.count(F.lit(1)).alias("quotes")))
+
+
 # DuckDB statements stating what the queries above return (brute force).
 _PRICED_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trades), p AS (SELECT DISTINCT * FROM prices),
@@ -284,3 +300,9 @@ r AS (SELECT t.*, CASE WHEN l.stock_id IS NULL THEN 'unlisted_stock'
                          OR t.event_ts IS NULL THEN 'missing_value' END AS reason
       FROM t LEFT JOIN l ON l.stock_id = t.stock_id)
 SELECT seq, account_id, stock_id, quantity, event_ts, reason IS NULL AS valid, reason FROM r"""
+
+QUOTE_BARS_SQL = """
+SELECT stock_id, to_timestamp(floor(epoch_ms(event_ts) / 60000) * 60) AS window_start,
+       arg_min(price, (event_ts, seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (event_ts, seq)) AS close, count(*) AS quotes
+FROM (SELECT DISTINCT * FROM prices) WHERE price > 0 GROUP BY 1, 2"""
