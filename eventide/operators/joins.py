@@ -129,10 +129,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return (F.broadcast(df) if small else df), small
 
 
-def first_of(c: Column) -> Column:
-    return F.first(c, ignorenulls=True)
-
-
 def validity_intervals(entries: DataFrame, keys: list[str], ts: str, tiebreak: str,
                        value_cols: list[str]) -> DataFrame:
     """Turns timestamped entries of a slowly changing dimension into

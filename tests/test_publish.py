@@ -43,3 +43,13 @@ def test_stock_outputs_partition_the_trades(spark):
     from eventide.plans.inputs import records
     assert priced.count() + unpriced.count() == records(spark, base, "trades").count()
     assert priced.join(unpriced, "seq").count() == 0
+
+
+def test_labelled_console_and_discarding_sinks(spark, capsys):
+    from eventide.plans import signals
+    from eventide.sources.sinks import discard, labelled, to_console
+    metrics = signals.tumbling_phase_metrics(spark, data_dir("sf0.001"))
+    assert labelled(metrics, "tumbling").select("sink").distinct().collect()[0].sink == "tumbling"
+    to_console(metrics, "tumbling", num_rows=3)
+    assert "tumbling" in capsys.readouterr().out
+    discard(metrics)
