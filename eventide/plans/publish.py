@@ -1,8 +1,10 @@
 """Jobs that write their outputs: the form a scheduler runs.
 
 Each ``publish_*`` function reads the tables under ``tables_dir``, computes
-the job's outputs and writes them under ``out_dir``, replacing what a
-previous run of the same job wrote there, so a re-run adds no row twice.
+the job's outputs and writes them under ``out_dir``.  Outputs are written
+with save mode ``ignore``: an output that already exists is left exactly as
+it is, so re-running a job adds no row twice and nothing is ever deleted.
+Point each scheduled run at its own ``out_dir`` to publish fresh results.
 Multi-output jobs compute their shared input once and stage it in the
 checkpoint folder before fanning out.
 """
@@ -19,7 +21,7 @@ from eventide.sources.sinks import labelled, write_hourly_json
 
 
 def _parquet(df, path):
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("ignore").parquet(path)
 
 
 def publish_stock_metrics(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -50,7 +52,7 @@ def publish_signal_metrics_no_delay(spark: SparkSession, tables_dir: str, out_di
                       f"{out_dir}/windows")
     dropped = signals.late_data_drop(spark, tables_dir).count()
     spark.createDataFrame([(json.dumps({"dropped_late_rows": dropped}),)], "value string") \
-         .coalesce(1).write.mode("overwrite").text(f"{out_dir}/dropped")
+         .coalesce(1).write.mode("ignore").text(f"{out_dir}/dropped")
     return dropped
 
 
@@ -96,7 +98,7 @@ def publish_word_frequency(spark: SparkSession, tables_dir: str, out_dir: str) -
     """'word: count' report lines, written in position order."""
     ranked = words.word_frequency_job(spark, tables_dir)
     (words.report_lines(ranked).orderBy("position").select("line")
-          .write.mode("overwrite").text(f"{out_dir}/word_report"))
+          .write.mode("ignore").text(f"{out_dir}/word_report"))
 
 
 JOBS = {

@@ -27,7 +27,8 @@ def _with_hour(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(HOUR, hour_folder(ts))
 
 
-def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str = "overwrite") -> None:
+def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str = "ignore") -> None:
+    """Writes JSON lines in hourly folders; an existing export is left as it is."""
     (_with_hour(df, ts).write.mode(mode).partitionBy(HOUR)
         .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 

@@ -3,8 +3,8 @@
 Invoices arrive as a stream; rate lists are published as files to a folder.
 Every micro-batch re-reads the published lists (a static read sees files
 added since the last batch), takes each currency's newest entry, and
-converts the batch with a size-checked broadcast join.  Each batch's output
-overwrites its own folder, so a re-run batch is written once.
+converts the batch with a size-checked broadcast join.  Each batch writes its
+own folder once; a batch run again finds it and writes nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def convert_batch(batch: DataFrame, batch_id: int, rates_path: str, out_path: st
     lists = spark.read.schema(SCHEMAS["rate_snapshots"]).parquet(rates_path).distinct()
     entries = rate_list_entries(lists).where(F.col("ratio").isNotNull())
     converted = convert_at_latest(batch.distinct(), entries).select(*CONVERTED_COLUMNS)
-    converted.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+    converted.write.mode("ignore").parquet(f"{out_path}/batch_id={batch_id}")
 
 
 def invoice_conversion_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:

@@ -1,11 +1,15 @@
 """The invoice table: one current row per invoice id, merged from a stream.
 
-Each micro-batch is merged into a parquet table partitioned by a hash bucket
-of the id.  Only the buckets the batch touches are read, merged with the
+The table is a folder of versions: each micro-batch writes the merged
+state of the id buckets it touches as a new version (``batch=<id>``,
+partitioned by ``id_bucket``), and a reader takes every bucket from its
+newest version.  Only the touched buckets are read and merged with the
 batch's rows (the settled version wins over the open one; see
-``current_versions``) and rewritten with dynamic partition overwrite.  The
-merge is a deterministic choice over all versions seen, so running a batch
-twice, or splitting the input into batches differently, gives the same table.
+``current_versions``).  Nothing is overwritten or deleted: a batch run again
+finds its version written and leaves it.  The merge is a deterministic
+choice over all versions seen, so splitting the input into batches
+differently gives the same table.  Superseded bucket versions stay on
+storage until a compaction removes them.
 """
 
 from __future__ import annotations
@@ -27,41 +31,53 @@ TABLE_COLUMNS = ["id", "organization_id", "currency", "amount", "created_at", "s
                  "status"]
 
 
+VERSION = "batch"
 TABLE_SCHEMA = T.StructType(list(SCHEMAS["invoices"].fields)
-                            + [T.StructField(BUCKET, T.IntegerType())])
+                            + [T.StructField(VERSION, T.LongType()),
+                               T.StructField(BUCKET, T.IntegerType())])
 
 
 def id_bucket(buckets: int = BUCKETS):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_into(table: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
-    """Merges one batch of invoice rows into the table at ``table``."""
+def merge_into(table: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Merges one batch of invoice rows into the table at ``table`` as version ``batch_id``."""
     spark = batch.sparkSession
     incoming = current_versions(batch.select(*INVOICE_COLUMNS)).withColumn(BUCKET, id_bucket(buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
+    current = _latest(spark, table)
+    if current is None:
+        both = incoming.select(*INVOICE_COLUMNS)
+    else:
+        both = (current.where(F.col(BUCKET).isin(touched)).select(*INVOICE_COLUMNS)
+                       .unionByName(incoming.select(*INVOICE_COLUMNS)))
+    merged = current_versions(both).withColumn(BUCKET, id_bucket(buckets))
+    merged.write.mode("ignore").partitionBy(BUCKET).parquet(f"{table}/{VERSION}={batch_id}")
+
+
+def _latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every bucket's rows from its newest version, or None before the first."""
     try:
-        existing = (spark.read.schema(TABLE_SCHEMA)
-                    .parquet(table).where(F.col(BUCKET).isin(touched)).select(*INVOICE_COLUMNS))
-        both = existing.unionByName(incoming.select(*INVOICE_COLUMNS))
+        versions = spark.read.schema(TABLE_SCHEMA).parquet(table)
     except AnalysisException:
-        both = incoming.select(*INVOICE_COLUMNS)
-    # Materialize before overwriting the buckets the merge read from.
-    merged = current_versions(both).withColumn(BUCKET, id_bucket(buckets)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(table))
+        return None
+    newest = versions.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return versions.join(F.broadcast(newest), [BUCKET, VERSION])
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    t = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    t = _latest(spark, table)
+    if t is None:
+        return spark.createDataFrame([], TABLE_SCHEMA).transform(with_status).select(*TABLE_COLUMNS)
     return with_status(t).select(*TABLE_COLUMNS)
 
 
 def upsert_stream(invoices: DataFrame, table: str, checkpoint: str):
     return (invoices.writeStream
-                    .foreachBatch(lambda df, _batch_id: merge_into(table, df))
+                    .foreachBatch(lambda df, batch_id: merge_into(table, df, batch_id))
                     .option("checkpointLocation", checkpoint))
 
 

@@ -20,10 +20,12 @@ def test_invoice_merge_is_idempotent(spark):
     table = run_dir(spark, "invoice-merge-test") + "/table"
     rows = raw(spark, base, "invoices")
     first = rows.where(F.col("settled_at").isNull())
-    invoice_table.merge_into(table, first)
-    invoice_table.merge_into(table, rows)
+    invoice_table.merge_into(table, first, 0)
+    invoice_table.merge_into(table, rows, 1)
     once = spark_rows(invoice_table.read_table(spark, table))
-    invoice_table.merge_into(table, rows)
+    invoice_table.merge_into(table, rows, 1)      # the same batch again
+    assert spark_rows(invoice_table.read_table(spark, table)) == once
+    invoice_table.merge_into(table, rows, 2)      # the same rows as a new batch
     assert spark_rows(invoice_table.read_table(spark, table)) == once
     ids = invoice_table.read_table(spark, table).groupBy("id").count().where("count > 1")
     assert ids.count() == 0
