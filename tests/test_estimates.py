@@ -96,3 +96,15 @@ def test_processing_time_window_counts_every_word(spark):
     total = words.word_counts(spark, base).agg({"count": "sum"}).first()[0]
     windows = words.processing_time_window(spark, base)
     assert windows.agg({"count": "sum"}).first()[0] == total
+
+
+def test_wall_clock_stream_counts_every_word(spark):
+    from eventide.streaming.wall_clock_words import processing_time_window
+    base = data_dir("sf0.001")
+    want = {r["word"]: r["count"] for r in words.word_counts(spark, base).collect()}
+    got = {}
+    windows = processing_time_window(spark, base)
+    for r in windows.collect():
+        got[r["word"]] = got.get(r["word"], 0) + r["count"]
+        assert (r.window_end - r.window_start).total_seconds() == 10
+    assert got == want
