@@ -40,6 +40,7 @@ def rate_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explode_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per entry of each distinct published rate list, null ratios kept."""
     return rate_list_entries(records(spark, base_dir, "rate_snapshots"))
 
 
@@ -52,6 +53,7 @@ def current_rates(entries: DataFrame) -> DataFrame:
 
 
 def latest_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each quoted currency's newest rate entry over all lists."""
     return current_rates(rate_entries(spark, base_dir))
 
 
@@ -115,6 +117,7 @@ def enrich_with_rate_map(invoices: DataFrame, entries: DataFrame, at: Column) ->
 
 
 def broadcast_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct invoice with the map of rates in force at its time."""
     return enrich_with_rate_map(raw(spark, base_dir, "invoices").distinct(),
                                 rate_entries(spark, base_dir), invoice_time())
 

@@ -45,6 +45,7 @@ def count_messages(messages: DataFrame, chunk=None,
 
 
 def message_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per user name and 5-second window, late messages dropped as a stream would."""
     chunk = arrival_chunk(raw(spark, base_dir, "messages"), "id")
     return count_messages(raw(spark, base_dir, "messages"), chunk=chunk)
 

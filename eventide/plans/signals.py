@@ -54,10 +54,12 @@ def sliding_metrics(e: DataFrame) -> DataFrame:
 
 
 def tumbling_phase_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phase and emergency counts per intersection and 5-minute tumbling window, all events."""
     return tumbling_metrics(events(spark, base_dir))
 
 
 def sliding_phase_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phase and emergency counts per intersection in 5-minute windows every minute."""
     return sliding_metrics(events(spark, base_dir))
 
 
@@ -77,6 +79,7 @@ def true_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def emergency_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per intersection and UTC day: phase changes, emergency phases and their share."""
     e = events(spark, base_dir)
     return (e.groupBy(KEY, utc_day("event_ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("phases"),
@@ -220,6 +223,7 @@ def signal_metrics(e_with_wm: DataFrame, disorder_seconds: float = DISORDER_SECO
 
 
 def signal_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals and 15-minute rollups of sliding counts with 10 minutes of allowed disorder."""
     return signal_metrics(with_arrival_watermark(spark, base_dir))
 
 

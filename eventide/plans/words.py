@@ -38,10 +38,12 @@ def count_words(words: DataFrame) -> DataFrame:
 
 
 def tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word occurrence of every line with its position."""
     return tokenize(raw(spark, base_dir, "sentences"))
 
 
 def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every word over all lines."""
     return count_words(tokenize(raw(spark, base_dir, "sentences"), keep=[]))
 
 
@@ -52,6 +54,7 @@ def repeated_words(counts: DataFrame) -> DataFrame:
 
 
 def word_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words seen more than once, with their position by count then word."""
     return repeated_words(word_counts(spark, base_dir)).select("word", "count", "position")
 
 
