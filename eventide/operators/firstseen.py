@@ -24,17 +24,12 @@ def _order_key(from_history: bool, order: list[str]) -> Column:
 
 
 def mark_known(events: DataFrame, history: DataFrame | None, user: str,
-               tracked: dict[str, tuple[str, str]], order: list[str],
-               distinct_events: bool = False) -> DataFrame:
+               tracked: dict[str, tuple[str, str]], order: list[str]) -> DataFrame:
     """Adds one boolean per tracked column telling whether the value was known.
 
     ``tracked`` maps an event column to (history array column, output column).
     ``order`` lists the columns whose order defines "earlier"; it must be
-    unique per user (exact redeliveries aside).  With ``distinct_events``,
-    exact repeats are dropped after the first join, whose partitioning on
-    (user, value) already groups copies together: no shuffle of its own.
-    Copies never change an earliest sighting, so the sightings may come from
-    the rows as delivered.
+    unique per user.
     """
     out = events
     for value_col, (hist_col, known_col) in tracked.items():
@@ -53,8 +48,6 @@ def mark_known(events: DataFrame, history: DataFrame | None, user: str,
         out = (e.join(f, cond, "left")
                 .select("e.*", (_order_key(False, order) > F.col("f._first"))
                         .alias(known_col)))
-        if distinct_events:
-            out, distinct_events = out.distinct(), False
     return out
 
 

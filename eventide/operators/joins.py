@@ -33,10 +33,13 @@ def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
     start, so every candidate of a left row is in the left row's bucket.  At
     most two copies of a right row exist; no pair of rows is ever enumerated.
 
-    With ``distinct_inputs``, exact repeats on either side are dropped after
-    the shuffle: both sides are hash-partitioned on (key, bucket) once, and
-    the de-duplication, the union and the scan reuse that partitioning.
+    With ``distinct_inputs``, exact repeats on either side are dropped first,
+    by an aggregate that combines copies on the map side, so even a record
+    delivered a great many times costs one row per map task before any
+    shuffle on its key.
     """
+    if distinct_inputs:
+        left, right = left.distinct(), right.distinct()
     width = int(max(bucket_seconds, tolerance_seconds) * MICROS["s"])
     tol = int(tolerance_seconds * MICROS["s"])
     left_tag, right_tag = (1, 0) if inclusive else (0, 1)
@@ -69,9 +72,6 @@ def asof_within(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
         F.struct(F.col(right_ts).alias("_ts"),
                  *[F.col(src).alias(out) for out, src in right_cols.items()]).alias(_RIGHT),
     )
-    if distinct_inputs:
-        lhs = lhs.repartition(*keys, "_b").distinct()
-        rhs = rhs.repartition(*keys, "_b").distinct()
     w = (Window.partitionBy(*keys, "_b").orderBy("_t", "_tag", "_tie")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = lhs.unionByName(rhs).withColumn(
@@ -96,9 +96,11 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
     bucket its range touches (two at most when the bucket is wider than the
     range), so each matching pair meets in exactly one bucket.
 
-    With ``distinct_inputs``, exact repeats on either side are dropped inside
-    the join's shuffle on (key, bucket) instead of by a shuffle of their own.
+    With ``distinct_inputs``, exact repeats on either side are dropped first
+    by an aggregate that combines copies on the map side.
     """
+    if distinct_inputs:
+        left, right = left.distinct(), right.distinct()
     width = int(max(bucket_seconds, upper_seconds - lower_seconds) * MICROS["s"])
     lo = int(lower_seconds * MICROS["s"])
     hi = int(upper_seconds * MICROS["s"])
@@ -107,9 +109,6 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
         "_b", F.explode(F.sequence(F.floor((lt + lo) / width).cast("long"),
                                    F.floor((lt + hi) / width).cast("long"))))
     r_b = right.withColumn("_b", F.floor(F.unix_micros(F.col(right_ts)) / width).cast("long"))
-    if distinct_inputs:
-        l_b = l_b.repartition(*keys, "_b").distinct()
-        r_b = r_b.repartition(*keys, "_b").distinct()
     l_al, r_al = l_b.alias("l"), r_b.alias("r")
     cond = [F.col("l._b") == F.col("r._b")]
     cond += [F.col("l." + k) == F.col("r." + k) for k in keys]

@@ -24,7 +24,7 @@ def _cols(names):
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  carry: list[str], prefix: str = "prev_",
-                 last_per: list[str] | None = None) -> DataFrame:
+                 summary_source: DataFrame | None = None) -> DataFrame:
     """Adds ``prefix + c`` for every ``c`` in ``carry``: the value of the row
     just before this one within its key, in ``order`` (null for a key's first row).
 
@@ -33,32 +33,23 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     non-empty bucket is handed to the next non-empty bucket of its key as an
     extra leading row, so one partitioned scan answers every row.
 
-    With ``last_per``, of the rows of a key sharing the ``last_per`` values
-    only the last in ``order`` is kept (exact copies collapse too), and
-    "previous" means the previous kept row.  ``bucket`` must then be a function
-    of the ``last_per`` columns.  This fuses that de-duplication into the same
-    scan, and the per-bucket summary can be taken from the raw rows.
+    ``summary_source`` may name cheaper rows with the same last row per (key,
+    bucket) as ``df`` (for instance the raw rows ``df`` was de-duplicated
+    from); the summary is then taken from it with a map-side combine.
     """
     b = df.withColumn(_BUCKET, bucket)
+    src = b if summary_source is None else summary_source.withColumn(_BUCKET, bucket)
     packed = F.struct(*[F.col(c) for c in carry])
-    last = b.groupBy(*keys, _BUCKET).agg(
+    last = src.groupBy(*keys, _BUCKET).agg(
         F.max_by(packed, F.struct(*_cols(order))).alias("_p"))
     handoff = (last.withColumn("_p", F.lag("_p").over(Window.partitionBy(*keys).orderBy(_BUCKET)))
                    .where(F.col("_p").isNotNull())
                    .withColumn("_k", F.lit(0)))
     rows = b.withColumn("_p", packed).withColumn("_k", F.lit(1))
     scan = Window.partitionBy(*keys, _BUCKET).orderBy("_k", *_cols(order))
-    out = rows.unionByName(handoff, allowMissingColumns=True)
-    if last_per:
-        instant = F.struct(*[F.col(c) for c in last_per])
-        nxt = F.lead(instant).over(scan)
-        out = out.withColumn("_keep", (F.col("_k") == 0) | nxt.isNull() | (nxt != instant))
-        before = scan.rowsBetween(Window.unboundedPreceding, -1)
-        out = (out.withColumn("_prev", F.last(F.when(F.col("_keep"), F.col("_p")), ignorenulls=True)
-                              .over(before))
-                  .where((F.col("_k") == 1) & F.col("_keep")).drop("_keep"))
-    else:
-        out = out.withColumn("_prev", F.lag("_p").over(scan)).where(F.col("_k") == 1)
+    out = (rows.unionByName(handoff, allowMissingColumns=True)
+               .withColumn("_prev", F.lag("_p").over(scan))
+               .where(F.col("_k") == 1))
     for c in carry:
         out = out.withColumn(prefix + c, F.col("_prev." + c))
     return out.drop("_p", "_k", "_prev", _BUCKET)
@@ -132,16 +123,3 @@ def max_before(df: DataFrame, order_col: str, value: Column, out_col: str,
     return running_aggregate(df, keys or [], [order_col], chunk,
                              maxs={out_col: value}, include_current=False)
 
-
-def max_before_records(df: DataFrame, order_col: str, value: Column, out_col: str,
-                       chunk: Column | None = None) -> DataFrame:
-    """``max_before`` over rows as delivered, then one row per record.
-
-    Redelivered copies share ``order_col`` and every other column; a copy
-    scanned after its twin sees the twin's value, which never exceeds what
-    the record itself carries.  Keeping the smaller result per record gives
-    exactly the watermark over the distinct records, with the de-duplication
-    done after the scan's shuffle rather than before it.
-    """
-    scanned = max_before(df, order_col, value, out_col, chunk=chunk)
-    return scanned.groupBy(*df.columns).agg(F.min(out_col).alias(out_col))

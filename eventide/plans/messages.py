@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.sequential import arrival_chunk, max_before_records
+from eventide.operators.sequential import arrival_chunk, max_before
 from eventide.plans.inputs import raw, records
 
 COUNT_WINDOW_SECONDS = 5
@@ -32,9 +32,7 @@ def count_messages(messages: DataFrame, chunk=None,
                    window_seconds: int = COUNT_WINDOW_SECONDS) -> DataFrame:
     """Messages per user name and tumbling window, as a stream in id order with
     ``disorder_seconds`` of allowed lateness counts them; redeliveries once."""
-    # Copies share id and event_ts and cannot move another message's
-    # watermark, so the scan runs on the rows as delivered.
-    m = max_before_records(messages, "id", F.col("event_ts"), "_wm", chunk=chunk)
+    m = max_before(messages.distinct(), "id", F.col("event_ts"), "_wm", chunk=chunk)
     w = F.window("event_ts", f"{window_seconds} seconds")
     m = m.withColumn("_w", w)
     kept = m.where(F.col("_wm").isNull() | (

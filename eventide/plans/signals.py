@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.signals import breaks_cycle, emergency_flag, out_of_range, phase_count
 from eventide.functions.time import bucket_of, floor_time, millis_between, utc_day
-from eventide.operators.sequential import (arrival_chunk, max_before_records, previous_row,
+from eventide.operators.sequential import (arrival_chunk, max_before, previous_row,
                                            running_aggregate)
 from eventide.operators.windows import rollup_by_end, running_window_totals, window_sums
 from eventide.plans.inputs import raw, records
@@ -120,12 +120,15 @@ def _in_time_order(spark, base_dir) -> DataFrame:
     """Each intersection's events in event-time order, the latest arrival per
     instant kept, with the previous kept event's id, phase and time.
 
-    One shuffle on (intersection, hour): copies and superseded events are
-    dropped inside the ordered scan rather than by a separate aggregate.
+    The per-instant choice combines copies on the map side before any
+    shuffle.  The scan's per-hour summary (the hour's last kept event) is the
+    same over the raw rows, so it is taken from them with a map-side combine
+    instead of from the de-duplicated events a second time.
     """
-    return previous_row(raw(spark, base_dir, "phase_events"), [KEY], ["event_ts", "seq"],
+    e = raw(spark, base_dir, "phase_events")
+    return previous_row(one_per_instant(e), [KEY], ["event_ts", "seq"],
                         bucket_of("event_ts", 3600), ["event_id", "phase", "event_ts"],
-                        last_per=["event_ts"])
+                        summary_source=e)
 
 
 def _violations(paired: DataFrame) -> DataFrame:
@@ -175,11 +178,9 @@ def signal_gaps(spark: SparkSession, base_dir: str,
 
 def with_arrival_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct events with ``watermark_ts``: the newest event time delivered before each."""
-    e = raw(spark, base_dir, "phase_events")
-    # Redelivered copies share seq and event_ts, so they cannot move the
-    # watermark of any other record; de-duplicate after the scan.
-    return max_before_records(e, "seq", F.col("event_ts"), "watermark_ts",
-                              chunk=arrival_chunk(e, "seq"))
+    chunk = arrival_chunk(raw(spark, base_dir, "phase_events"), "seq")
+    return max_before(events(spark, base_dir), "seq", F.col("event_ts"), "watermark_ts",
+                      chunk=chunk)
 
 
 def _tumbling_start():
