@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 
+# Session settings that size the pieces of the ordered scans.
+ROWS_PER_BUCKET_CONF = "eventide.scan.rowsPerBucket"
+ROWS_PER_CHUNK_CONF = "eventide.scan.rowsPerChunk"
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value else default
+
 
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -95,9 +104,34 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
     return out.where(F.col("_k") == 1).drop("_k", _BUCKET, *["_v_" + n for n, _, _ in specs])
 
 
-def arrival_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000) -> Column:
+def time_bucket_seconds(df: DataFrame, ts: str, rows_per_bucket: int | None = None,
+                        hot_share: float = 1 / 3, min_seconds: int = 1,
+                        max_seconds: int = 86_400) -> int:
+    """A time-bucket width for ordered scans, sized from the data.
+
+    Chosen so that a key holding ``hot_share`` of all rows, spread evenly over
+    the period, has about ``rows_per_bucket`` rows per bucket.  Reads the time
+    range and the row count of ``df`` once (pass the raw table, not a derived
+    frame, so nothing is computed twice).  ``rows_per_bucket`` defaults to the
+    session setting ``eventide.scan.rowsPerBucket`` or 2,000,000.
+    """
+    if rows_per_bucket is None:
+        rows_per_bucket = _setting(df, ROWS_PER_BUCKET_CONF, 2_000_000)
+    lo, hi, n = df.agg(F.min(ts), F.max(ts), F.count(F.lit(1))).first()
+    if not n or lo is None:
+        return max_seconds
+    span = (hi - lo).total_seconds() + 1
+    width = span * rows_per_bucket / max(n * hot_share, 1.0)
+    return int(min(max_seconds, max(min_seconds, width)))
+
+
+def arrival_chunk(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> Column:
     """A chunk number over an arrival offset so that chunks hold about
-    ``rows_per_chunk`` rows.  Reads the offset's range and the row count once."""
+    ``rows_per_chunk`` rows (default: the session setting
+    ``eventide.scan.rowsPerChunk`` or 1,000,000).  Reads the offset's range and
+    the row count once."""
+    if rows_per_chunk is None:
+        rows_per_chunk = _setting(df, ROWS_PER_CHUNK_CONF, 1_000_000)
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if lo is None:
         return F.lit(0).cast("long")
@@ -108,7 +142,7 @@ def arrival_chunk(df: DataFrame, order_col: str, rows_per_chunk: int = 1_000_000
 
 def max_before(df: DataFrame, order_col: str, value: Column, out_col: str,
                keys: list[str] | None = None, chunk: Column | None = None,
-               rows_per_chunk: int = 1_000_000) -> DataFrame:
+               rows_per_chunk: int | None = None) -> DataFrame:
     """``out_col`` = greatest ``value`` over the rows that come strictly before
     this one in ``order_col`` (within ``keys`` if given); null for the first.
 

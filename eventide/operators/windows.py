@@ -49,8 +49,9 @@ def running_window_totals(results: DataFrame, keys: list[str], measures: list[st
     """For each window result, the key's totals so far in ``window_end`` order:
     earliest start, this end, and measure sums over windows ending no later.
 
-    Each (key, window_end) must be unique.  Keys are scanned in day-sized
-    pieces, so a key with most of the windows is still spread over tasks.
+    Each (key, window_end) must be unique.  Keys are scanned in pieces of
+    ``bucket_seconds`` (size it with ``time_bucket_seconds``), so a key with
+    most of the windows is still spread over tasks.
     """
     out = running_aggregate(
         results, keys, ["window_end"], floor_time("window_end", bucket_seconds),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import bucket_of, floor_time
 from eventide.operators.ranking import global_position
-from eventide.operators.sequential import running_aggregate
+from eventide.operators.sequential import running_aggregate, time_bucket_seconds
 from eventide.plans import logins, signals, stocks
 from eventide.plans.inputs import raw, records
 
@@ -75,12 +75,12 @@ def login_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lg = records(spark, base_dir, "logins")
     order = ["event_ts", "seq"]
-    day = bucket_of("event_ts", 86_400)
+    piece = bucket_of("event_ts", time_bucket_seconds(raw(spark, base_dir, "logins"), "event_ts"))
     one = F.lit(1).cast("long")
-    scored = running_aggregate(lg, ["user_id"], order, day, sums={"_n": one}, include_current=False)
-    scored = running_aggregate(scored, ["user_id", "location_id"], order, day,
+    scored = running_aggregate(lg, ["user_id"], order, piece, sums={"_n": one}, include_current=False)
+    scored = running_aggregate(scored, ["user_id", "location_id"], order, piece,
                                sums={"_k_loc": one}, include_current=False)
-    scored = running_aggregate(scored, ["user_id", "device_id"], order, day,
+    scored = running_aggregate(scored, ["user_id", "device_id"], order, piece,
                                sums={"_k_dev": one}, include_current=False)
     hist = raw(spark, base_dir, "login_history")
     hl = hist.select("user_id", F.explode("locations").alias("location_id")).distinct() \

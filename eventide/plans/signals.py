@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.signals import breaks_cycle, emergency_flag, out_of_range, phase_count
 from eventide.functions.time import bucket_of, floor_time, millis_between, utc_day
 from eventide.operators.sequential import (arrival_chunk, max_before, previous_row,
-                                           running_aggregate)
+                                           running_aggregate, time_bucket_seconds)
 from eventide.operators.windows import rollup_by_end, running_window_totals, window_sums
 from eventide.plans.inputs import raw, records
 
@@ -38,6 +38,11 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return records(spark, base_dir, "phase_events")
 
 
+def scan_bucket_seconds(spark: SparkSession, base_dir: str) -> int:
+    """Width of the time buckets the ordered scans of phase events use."""
+    return time_bucket_seconds(raw(spark, base_dir, "phase_events"), "event_ts")
+
+
 def phase_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event as a one-phase metric record with its emergency flag."""
     e = events(spark, base_dir)
@@ -70,12 +75,14 @@ def window_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals over the sliding results (each event ends up counted five times)."""
-    return running_window_totals(sliding_metrics(events(spark, base_dir)), [KEY], MEASURES)
+    return running_window_totals(sliding_metrics(events(spark, base_dir)), [KEY], MEASURES,
+                                 scan_bucket_seconds(spark, base_dir))
 
 
 def true_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals over tumbling results, so each event counts once."""
-    return running_window_totals(tumbling_metrics(events(spark, base_dir)), [KEY], MEASURES)
+    return running_window_totals(tumbling_metrics(events(spark, base_dir)), [KEY], MEASURES,
+                                 scan_bucket_seconds(spark, base_dir))
 
 
 def emergency_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +114,8 @@ def event_time_reorder(spark: SparkSession, base_dir: str) -> DataFrame:
     busy intersection does not end up in a single task.
     """
     kept = one_per_instant(raw(spark, base_dir, "phase_events"))
-    ranked = running_aggregate(kept, [KEY], ["event_ts"], bucket_of("event_ts", 86_400),
+    width = scan_bucket_seconds(spark, base_dir)
+    ranked = running_aggregate(kept, [KEY], ["event_ts"], bucket_of("event_ts", width),
                                sums={"position": F.lit(1).cast("long")})
     return ranked.select(*EVENT_COLUMNS, F.col("position").cast("long"))
 
@@ -126,8 +134,9 @@ def _in_time_order(spark, base_dir) -> DataFrame:
     instead of from the de-duplicated events a second time.
     """
     e = raw(spark, base_dir, "phase_events")
+    width = time_bucket_seconds(e, "event_ts")
     return previous_row(one_per_instant(e), [KEY], ["event_ts", "seq"],
-                        bucket_of("event_ts", 3600), ["event_id", "phase", "event_ts"],
+                        bucket_of("event_ts", width), ["event_id", "phase", "event_ts"],
                         summary_source=e)
 
 
@@ -202,7 +211,8 @@ def signal_metrics_no_delay_job(spark: SparkSession, base_dir: str) -> DataFrame
     return tumbling_metrics(kept.drop("watermark_ts"))
 
 
-def signal_metrics(e_with_wm: DataFrame, disorder_seconds: float = DISORDER_SECONDS) -> DataFrame:
+def signal_metrics(e_with_wm: DataFrame, disorder_seconds: float = DISORDER_SECONDS,
+                   bucket_seconds: int = 3600) -> DataFrame:
     """Sliding counts as a stream with ``disorder_seconds`` of allowed lateness
     would produce them, then both published outputs: running totals and rollups."""
     minute = F.floor(F.unix_micros("event_ts") / 60_000_000).cast("long")
@@ -217,7 +227,8 @@ def signal_metrics(e_with_wm: DataFrame, disorder_seconds: float = DISORDER_SECO
                  .select(KEY, F.timestamp_micros(F.col("_start_min") * 60_000_000).alias("window_start"),
                          F.timestamp_micros((F.col("_start_min") + 5) * 60_000_000).alias("window_end"),
                          *MEASURES))
-    running = running_window_totals(sliding, [KEY], MEASURES).withColumn("output", F.lit("running"))
+    running = running_window_totals(sliding, [KEY], MEASURES, bucket_seconds).withColumn(
+        "output", F.lit("running"))
     rollup = rollup_by_end(sliding, [KEY], ROLLUP_SECONDS, MEASURES).withColumn("output", F.lit("rollup"))
     cols = ["output", KEY, "window_start", "window_end", *MEASURES]
     return running.select(*cols).unionByName(rollup.select(*cols))
@@ -225,7 +236,8 @@ def signal_metrics(e_with_wm: DataFrame, disorder_seconds: float = DISORDER_SECO
 
 def signal_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals and 15-minute rollups of sliding counts with 10 minutes of allowed disorder."""
-    return signal_metrics(with_arrival_watermark(spark, base_dir))
+    return signal_metrics(with_arrival_watermark(spark, base_dir),
+                          bucket_seconds=scan_bucket_seconds(spark, base_dir))
 
 
 def phase_events_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
