@@ -22,7 +22,6 @@ from eventide.sources.tables import SCHEMAS, read_stream
 WINDOW = "5 seconds"
 DELAY = "5 seconds"
 DELAY_SECONDS = 5
-WINDOW_SECONDS = 5
 FLUSH_USER = "\u0000end-of-replay"
 
 
@@ -47,7 +46,7 @@ def replay_batches(spark: SparkSession, base_dir: str, batches: int) -> DataFram
     """
     messages = raw(spark, base_dir, "messages")
     chunk = arrival_chunk(messages, "id")
-    distinct = messages.dropDuplicates(["id"])
+    distinct = messages.distinct()
     wm = max_before(distinct, "id", F.col("event_ts"), "_wm", chunk=chunk)
     w_end = F.unix_micros(F.window("event_ts", WINDOW).end)
     late = (w_end <= F.unix_micros("_wm") - DELAY_SECONDS * 1_000_000)
