@@ -10,9 +10,14 @@ once.  The number of dropped rows comes from the query's progress reports.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from eventide.functions.signals import emergency_flag
 from eventide.plans.inputs import raw
@@ -79,3 +84,107 @@ def run_no_delay_job(spark: SparkSession, base_dir: str, batches: int = 8) -> tu
     run_once()
     out = read_hourly_json(spark, f"{root}/metrics", METRIC_SCHEMA).drop("hour")
     return out.where(F.col("intersection_id") != END_INTERSECTION), dropped
+
+
+# --- Sliding counts, running totals and rollups as three chained streams ---
+
+SLIDING_SCHEMA = METRIC_SCHEMA
+RUNNING_SCHEMA = METRIC_SCHEMA
+
+
+class RunningTotals(StatefulProcessor):
+    """Per intersection: earliest window start and phase sums so far."""
+
+    def init(self, handle) -> None:
+        self.totals = handle.getValueState("totals", "start timestamp, phases long, emergency long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        results = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
+        start, phases, emergency = self.totals.get() if self.totals.exists() else (None, 0, 0)
+        out = []
+        for r in results.itertuples(index=False):
+            start = r.window_start if start is None else min(start, r.window_start)
+            phases += int(r.phases)
+            emergency += int(r.emergency_phases)
+            out.append((r.intersection_id, start, r.window_end, phases, emergency))
+        self.totals.update((start, phases, emergency))
+        yield pd.DataFrame(out, columns=RUNNING_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def sliding_stream(events: DataFrame, disorder: str = "10 minutes") -> DataFrame:
+    return (events.withWatermark("event_ts", disorder)
+                  .dropDuplicates(["event_id"])
+                  .groupBy("intersection_id", F.window("event_ts", "5 minutes", "1 minute").alias("w"))
+                  .agg(F.count(F.lit(1)).alias("phases"),
+                       F.sum(emergency_flag()).alias("emergency_phases"))
+                  .select("intersection_id", F.col("w.start").alias("window_start"),
+                          F.col("w.end").alias("window_end"), "phases", "emergency_phases"))
+
+
+def running_stream(sliding: DataFrame) -> DataFrame:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return (sliding.groupBy("intersection_id")
+                   .transformWithStateInPandas(RunningTotals(), RUNNING_SCHEMA, "Append", "None"))
+
+
+def rollup_stream(sliding: DataFrame) -> DataFrame:
+    last = F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")
+    return (sliding.withColumn("last_instant", last)
+                   .withWatermark("last_instant", "1 minute")
+                   .groupBy("intersection_id", F.window("last_instant", "15 minutes").alias("b"))
+                   .agg(F.sum("phases").alias("phases"),
+                        F.sum("emergency_phases").alias("emergency_phases"))
+                   .select("intersection_id", F.col("b.start").alias("window_start"),
+                           F.col("b.end").alias("window_end"), "phases", "emergency_phases"))
+
+
+def signal_metrics_stream(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Sliding counts staged once and fanned out to running totals and rollups.
+
+    Three queries: the sliding-window count (10 minutes of allowed disorder)
+    appends closed windows to a parquet stage; a keyed-state query turns them
+    into running totals; a watermarked 15-minute window rolls them up by
+    their last instant.  The phase events are replayed in arrival order with
+    restarts between micro-batches; two far-future marker events at the end
+    close every real window.  Returns both outputs, told apart by ``output``.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    root = run_dir(spark, "signal-metrics")
+    ev = raw(spark, base_dir, "phase_events")
+    lo, hi = ev.agg(F.min("seq"), F.max("seq")).first()
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // batches))
+    stage_batches(ev, F.floor((F.col("seq") - F.lit(lo or 0)) / width), f"{root}/staged")
+    feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["phase_events"].fieldNames())
+
+    def run(df, name):
+        (df.writeStream.format("parquet").outputMode("append")
+           .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/ck_{name}")
+           .trigger(availableNow=True).start().awaitTermination())
+
+    def step():
+        run(sliding_stream(read_stream(spark, f"{root}/source", "phase_events")), "sliding")
+        staged = spark.readStream.schema(SLIDING_SCHEMA).parquet(f"{root}/sliding")
+        run(running_stream(staged), "running")
+        run(rollup_stream(spark.readStream.schema(SLIDING_SCHEMA).parquet(f"{root}/sliding")), "rollup")
+
+    for k in range(batches):
+        feed.push(k)
+        step()
+    end = ev.agg(F.max("event_ts")).first()[0]
+    for days, n in ((1, 1), (2, 2)):
+        feed.push_rows(spark.createDataFrame([(END_INTERSECTION, f"end{n}", end, 1, (hi or 0) + n)],
+                                             SCHEMAS["phase_events"])
+                       .withColumn("event_ts", F.col("event_ts") + F.expr(f"INTERVAL {days} DAYS")))
+        step()
+    step()
+    cols = ["output", "intersection_id", "window_start", "window_end", "phases", "emergency_phases"]
+    running = spark.read.schema(RUNNING_SCHEMA).parquet(f"{root}/running").withColumn(
+        "output", F.lit("running"))
+    rollup = spark.read.schema(METRIC_SCHEMA).parquet(f"{root}/rollup").withColumn(
+        "output", F.lit("rollup"))
+    both = running.select(*cols).unionByName(rollup.select(*cols))
+    return both.where(F.col("intersection_id") != END_INTERSECTION)

@@ -75,3 +75,19 @@ def test_shared_device_clusters_match_union_find(spark):
     got = {(r.user_id, r.cluster_id, r.cluster_size, r.devices)
            for r in shared_device_clusters(spark, base).collect()}
     assert got == want and want
+
+
+def test_signal_metrics_stream_fans_out_one_sliding_result(spark):
+    from eventide.streaming.signal_metrics import signal_metrics_stream
+    base = data_dir("sf0.001")
+    out = signal_metrics_stream(spark, base, batches=3)
+    rollup = {r.intersection_id: r.p for r in out.where("output = 'rollup'")
+              .groupBy("intersection_id").agg(F.sum("phases").alias("p")).collect()}
+    last = {}
+    for r in out.where("output = 'running'").collect():
+        if r.intersection_id not in last or r.window_end > last[r.intersection_id][0]:
+            last[r.intersection_id] = (r.window_end, r.phases)
+    assert rollup and {k: v[1] for k, v in last.items()} == rollup
+    # Each event counts in at most its five sliding windows.
+    events = raw(spark, base, "phase_events").select("event_id").distinct().count()
+    assert 0 < sum(rollup.values()) <= 5 * events
