@@ -91,3 +91,20 @@ def test_signal_metrics_stream_fans_out_one_sliding_result(spark):
     # Each event counts in at most its five sliding windows.
     events = raw(spark, base, "phase_events").select("event_id").distinct().count()
     assert 0 < sum(rollup.values()) <= 5 * events
+
+
+def test_reorder_stream_releases_in_event_time_order(spark):
+    from eventide.plans.signals import event_time_reorder
+    from eventide.streaming.reorder import event_time_reorder_stream
+    base = data_dir("sf0.001")
+    released = event_time_reorder_stream(spark, base, batches=3).collect()
+    kept = {(r.intersection_id, r.event_id) for r in event_time_reorder(spark, base).collect()}
+    by_key = {}
+    for r in released:
+        assert (r.intersection_id, r.event_id) in kept
+        by_key.setdefault(r.intersection_id, []).append((r.position, r.event_ts))
+    for rows in by_key.values():
+        rows.sort()
+        assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+        assert [t for _, t in rows] == sorted(t for _, t in rows)
+    assert len(released) >= 0.95 * len(kept)
