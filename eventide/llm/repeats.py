@@ -35,9 +35,10 @@ def _powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def stretches(text: bytes, length: int = LENGTH, mark: int = MARK) -> list[tuple[int, int, int, int]]:
-    """``(mark, hash, start, end)`` of the stretches of a text; neighbouring
-    ones overlap by ``length`` - 1 bytes."""
+def stretches(text: bytes, length: int = LENGTH, mark: int = MARK) -> list[tuple[int, int, int, int, bool]]:
+    """``(mark, hash, start, end, again)`` of the stretches of a text;
+    neighbouring ones overlap by ``length`` - 1 bytes.  ``again`` tells that the
+    mark stands in the stretch twice, so that it may repeat a part of itself."""
     n = len(text)
     if n < length:
         return []
@@ -48,7 +49,8 @@ def stretches(text: bytes, length: int = LENGTH, mark: int = MARK) -> list[tuple
     return _runs(text, low ^ (low >> np.uint64(29)), length, mark)
 
 
-def _runs(text: bytes, low: np.ndarray, length: int, mark: int) -> list[tuple[int, int, int, int]]:
+def _runs(text: bytes, low: np.ndarray, length: int, mark: int) -> list[tuple[int, int, int, int, bool]]:
+    every = low
     width, reach = length - mark + 1, 1
     while reach < width:  # minimum over ``width`` neighbours by doubling
         step = min(reach, width - reach)
@@ -57,7 +59,8 @@ def _runs(text: bytes, low: np.ndarray, length: int, mark: int) -> list[tuple[in
     cuts = np.flatnonzero(low[1:] != low[:-1]) + 1
     starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(low)])) + length - 1
     marks = low[starts].view(np.int64).tolist()
-    return [(m, int.from_bytes(hashlib.blake2b(text[a:b], digest_size=8).digest(), "little", signed=True), a, b)
+    return [(m, int.from_bytes(hashlib.blake2b(text[a:b], digest_size=8).digest(), "little", signed=True), a, b,
+             int(np.count_nonzero(every[a:b - mark + 1] == every.dtype.type(m & (1 << 64) - 1))) > 1)
             for m, a, b in zip(marks, starts.tolist(), ends.tolist())]
 
 
@@ -119,7 +122,7 @@ def repeated_spans(rows: list[tuple], length: int = LENGTH) -> list[tuple[int, i
             last[3] += data[max(0, last[2] + len(last[3]) - start):]  # the same text must not count twice
         else:
             regions.append([mark, row, start, data])
-    if len(regions) < 2 and not any(len(r[3]) > length for r in regions):
+    if not regions:
         return []
     sizes = np.array([len(r[3]) + 1 for r in regions])
     bounds = np.concatenate(([0], np.cumsum(sizes)))
@@ -170,14 +173,14 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
             found = [(*s, row) for value, row in zip(batch.column(text).to_pylist(), batch.column("_row").to_pylist())
                      for s in stretches((value or "").encode())]
             if found:
-                yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "row"), map(pa.array, zip(*found)))))
+                yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "again", "row"), map(pa.array, zip(*found)))))
 
-    texts.select(text, "_row").mapInArrow(mark, "mark long, hash long, start long, end long, row long").write.parquet(f"{stage}/stretches")
+    texts.select(text, "_row").mapInArrow(mark, "mark long, hash long, start long, end long, again boolean, row long").write.parquet(f"{stage}/stretches")
     pieces = spark.read.parquet(f"{stage}/stretches")
-    kinds = pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "end")).alias("one"))
+    kinds = pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one"))
     copied = kinds.where("n > 1").select("mark", "hash")
     whole = pieces.join(copied, ["mark", "hash"]).select("row", "start", "end")
-    several = kinds.groupBy("mark").count().where("count > 1").select("mark")
+    several = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 or again").select("mark")
     wanted = kinds.join(several, "mark").groupBy("one.row").agg(F.collect_list(F.struct("mark", "one.start", "one.end")).alias("cuts"))
 
     def cut(batches):
