@@ -92,9 +92,14 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def maximal_repeats(symbols: np.ndarray, shortest: int):
-    """``(length, starts)`` of each repeat of ``shortest`` symbols or more that
-    can be made longer neither to the left nor to the right."""
+    """The sorted suffixes, and ``(length, first, last)`` of each repeat of
+    ``shortest`` symbols or more that can be made longer neither to the left nor
+    to the right: it starts at ``order[first:last]``."""
     order, common = suffix_array(symbols)
+    return order, _intervals(symbols, order, common, shortest)
+
+
+def _intervals(symbols: np.ndarray, order: np.ndarray, common: np.ndarray, shortest: int):
     before = np.where(order > 0, symbols[order - 1], -1)
     change = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))  # equal at both ends: one character before all
     edges = np.flatnonzero(np.diff(np.concatenate(([0], common >= shortest, [0]))))
@@ -107,7 +112,7 @@ def maximal_repeats(symbols: np.ndarray, shortest: int):
             while stack and stack[-1][0] > value:
                 length, start = stack.pop()
                 if change[start] != change[i - 1] or before[start] < 0:
-                    yield length, order[start:i]
+                    yield length, start, i
             if value and (not stack or stack[-1][0] < value):
                 stack.append((value, start))
 
@@ -130,13 +135,18 @@ def repeated_spans(rows: list[tuple], length: int = LENGTH) -> list[tuple[int, i
     _, group = np.unique(np.array([r[0] for r in regions]), return_inverse=True)
     symbols += np.repeat(group * 256, sizes)  # texts of different marks have nothing in common
     symbols[bounds[1:] - 1] = (len(regions) + 1) * 256 + np.arange(len(regions))
-    spans = set()
-    for size, starts in maximal_repeats(symbols, length):
-        for at in starts.tolist():
-            region = int(np.searchsorted(bounds, at, "right")) - 1
-            begin = regions[region][2] + at - int(bounds[region])
-            spans.add((regions[region][1], begin, begin + size))
-    return sorted(spans)
+    order, repeats = maximal_repeats(symbols, length)
+    longest = np.zeros(len(symbols), np.int64)
+    for size, first, last in repeats:
+        np.maximum(longest[first:last], size, out=longest[first:last])
+    reach = np.zeros(len(symbols), np.int64)
+    reach[order] = longest
+    places = np.arange(len(symbols))
+    covered = np.maximum.accumulate(np.where(reach > 0, places + reach, 0)) > places
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], covered, [0])))).reshape(-1, 2)
+    inside = np.searchsorted(bounds, edges[:, 0], "right") - 1
+    return [(regions[r][1], regions[r][2] + a - int(bounds[r]), regions[r][2] + b - int(bounds[r]))
+            for r, (a, b) in zip(inside.tolist(), edges.tolist())]
 
 
 def _scan_marks(batches):
