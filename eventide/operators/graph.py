@@ -65,6 +65,8 @@ def connected_components(spark: SparkSession, edges: DataFrame,
             cur = nxt
             break
         cur, cur_sig = nxt, nxt_sig
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     # After convergence every edge points a node at its component's minimum.
     parent = cur.groupBy("src").agg(F.min("dst").alias("component"))
     return (nodes.join(parent, nodes.node == parent.src, "left")
