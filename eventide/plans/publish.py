@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from eventide.plans import invoices, logins, messages, signals, stocks, vehicles, words
 from eventide.sources.sinks import labelled, write_hourly_json
+from eventide.session import retry_mode
 
 
 def _parquet(df, path):
-    df.write.mode("ignore").parquet(path)
+    df.write.mode(retry_mode(df.sparkSession, path)).parquet(path)
 
 
 def publish_stock_metrics(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

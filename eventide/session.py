@@ -59,3 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def retry_mode(spark: SparkSession, path: str) -> str:
+    """Save mode for a write that may be a retry: ``ignore`` once an earlier one
+    finished, else ``append`` (a failed write leaves its folder without rows)."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    done = target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return "ignore" if done else "append"

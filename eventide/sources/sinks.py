@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.functions.time import utc_day
+from eventide.session import retry_mode
 
 HOUR = "hour"
 
@@ -27,9 +28,9 @@ def _with_hour(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(HOUR, hour_folder(ts))
 
 
-def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str = "ignore") -> None:
+def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str | None = None) -> None:
     """Writes JSON lines in hourly folders; an existing export is left as it is."""
-    (_with_hour(df, ts).write.mode(mode).partitionBy(HOUR)
+    (_with_hour(df, ts).write.mode(mode or retry_mode(df.sparkSession, path)).partitionBy(HOUR)
         .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 
