@@ -7,6 +7,10 @@ exact copy are repeats as a whole.  The different stretches of one mark go into
 a suffix array; a stack scan over its common prefixes walks the interval tree
 and reports each repeat that more than one character precedes (a maximal one)
 with all its occurrences.
+
+A passage that very many texts share leaves as many different stretches at its
+edges, all of one mark.  Such a crowded mark is not gathered in one task: the
+hashes of its 400-byte strings are counted instead, which Spark does in parts.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from eventide.session import run_dir
 LENGTH = 400
 MARK = 100
 BATCH_BYTES = 2 << 20
+CROWD = 2000  # different stretches of a mark that one suffix array takes
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -35,18 +40,20 @@ def _powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def string_hashes(text: bytes, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes that start at each place."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_RANDOM[np.frombuffer(text, np.uint8)] * _powers(len(text)))))
+    # Dividing by the power at its place gives a string the same hash everywhere.
+    low = (sums[size:] - sums[:-size]) * _powers(len(text) - size + 1, pow(_BASE, -1, 1 << 64))
+    low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return low ^ (low >> np.uint64(29))
+
+
 def stretches(text: bytes, length: int = LENGTH, mark: int = MARK) -> list[tuple[int, int, int, int, bool]]:
     """``(mark, hash, start, end, again)`` of the stretches of a text;
     neighbouring ones overlap by ``length`` - 1 bytes.  ``again`` tells that the
     mark stands in the stretch twice, so that it may repeat a part of itself."""
-    n = len(text)
-    if n < length:
-        return []
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_RANDOM[np.frombuffer(text, np.uint8)] * _powers(n))))
-    # Dividing by the power at its place gives a string the same hash everywhere.
-    low = (sums[mark:] - sums[:-mark]) * _powers(n - mark + 1, pow(_BASE, -1, 1 << 64))
-    low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return _runs(text, low ^ (low >> np.uint64(29)), length, mark)
+    return _runs(text, string_hashes(text, mark), length, mark) if len(text) >= length else []
 
 
 def _runs(text: bytes, low: np.ndarray, length: int, mark: int) -> list[tuple[int, int, int, int, bool]]:
@@ -168,11 +175,13 @@ def _spans_batch(rows):
         yield pa.RecordBatch.from_pydict(dict(zip(("row", "start", "end"), map(pa.array, zip(*spans)))))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
     A byte goes if a 400-byte string covers it that also starts anywhere else,
     in the same text or another.  Null texts count as empty; shorter texts stay.
+    Marks with more than ``crowd`` different stretches are counted by string,
+    with the same result.
     """
     spark, stage = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{stage}/texts")
@@ -190,20 +199,30 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     kinds = pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one"))
     copied = kinds.where("n > 1").select("mark", "hash")
     whole = pieces.join(copied, ["mark", "hash"]).select("row", "start", "end")
-    several = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 or again").select("mark")
-    wanted = kinds.join(several, "mark").groupBy("one.row").agg(F.collect_list(F.struct("mark", "one.start", "one.end")).alias("cuts"))
+    several = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 or again").select(
+        "mark", (F.col("kinds") > crowd).alias("crowded"))
+    wanted = kinds.join(several, "mark").groupBy("one.row").agg(F.collect_list(F.struct("mark", "one.start", "one.end", "crowded")).alias("cuts"))
 
     def cut(batches):
         for batch in batches:
-            out = [(c["mark"], row, c["start"], data[c["start"]:c["end"]]) for value, row, cuts in zip(
-                *(batch.column(i).to_pylist() for i in range(3))) for data in [value.encode()] for c in cuts]
-            yield pa.RecordBatch.from_pydict(dict(zip(("mark", "row", "start", "data"), map(pa.array, zip(*out)))))
-
-    parts = texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
-        cut, "mark long, row long, start long, data binary")
-    partial = parts.repartition("mark").sortWithinPartitions("mark", "row", "start").mapInArrow(
-        _scan_marks, "row long, start long, end long")
-    spans = whole.unionByName(partial).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+            for value, row, cuts in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                data, out = value.encode(), []
+                for c in cuts:
+                    piece = data[c["start"]:c["end"]]
+                    out += ([(c["mark"], row, c["start"] + i, None, h) for i, h in enumerate(string_hashes(piece, LENGTH).view(np.int64).tolist())]
+                            if c["crowded"] else [(c["mark"], row, c["start"], piece, None)])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                    zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))], names=["mark", "row", "start", "data", "string"])
+
+    texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
+        cut, "mark long, row long, start long, data binary, string long").write.parquet(f"{stage}/parts")
+    parts = spark.read.parquet(f"{stage}/parts")
+    partial = parts.where("string is null").select("mark", "row", "start", "data").repartition("mark").sortWithinPartitions(
+        "mark", "row", "start").mapInArrow(_scan_marks, "row long, start long, end long")
+    strings = parts.where("string is not null").select("mark", "string", "row", "start")
+    again = strings.groupBy("mark", "string").count().where("count > 1").select("mark", "string")
+    counted = strings.join(again, ["mark", "string"]).select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    spans = whole.unionByName(partial).unionByName(counted).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = texts.join(spans, texts["_row"] == spans["row"], "left").drop("row", "_row")
     kept = [f for f in docs.schema.fields if f.name not in ("kept", "n_removed", "n_spans")]
     schema = T.StructType(kept + [T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),

@@ -54,6 +54,20 @@ def test_removal_keeps_null_and_unique_texts(texts):
     assert removed[1] == removed[3] == 0 and removed[5] == 250_000
 
 
+def test_crowded_marks_give_the_same_spans(spark):
+    # Made-up texts: one passage between different beginnings and ends, and one that repeats itself.
+    rng = np.random.default_rng(3)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    shared, again = letters(900), letters(450)
+    rows = [(i, letters(300) + shared[i:] + letters(300)) for i in range(20)] + [(20, again + "-" + again), (21, letters(2000)), (22, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted((r.doc_id, r.kept, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, crowd=c).collect()) for c in (0, 1000)]
+    assert found[0] == found[1]
+    seen = collections.Counter(t[i:i + 400] for _, t in rows if t for i in range(len(t) - 399))
+    want = [len({j for i in range(len(t or "") - 399) if seen[t[i:i + 400]] > 1 for j in range(i, i + 400)}) for _, t in rows]
+    assert [r[2] for r in found[0]] == want
+
+
 def test_groups_join_copies_and_empty_texts(texts):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(texts).collect()}
     assert {(1, 1), (2, 1), (3, 3), (4, 3)} <= groups
