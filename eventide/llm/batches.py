@@ -39,6 +39,16 @@ def sized_slices(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start, stop - start)
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of each key together, over all shuffle partitions.
+
+    Naming their number keeps adaptive execution from merging partitions that
+    are small in bytes but hold much work.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
     """The texts of a slice as strings with 32-bit offsets; nulls are empty."""
     return pc.fill_null(batch.column(column), "").cast(pa.string())

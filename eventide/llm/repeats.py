@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import read_documents, sized_slices
+from eventide.llm.batches import dealt_by, read_documents, sized_slices
 from eventide.session import run_dir
 
 LENGTH = 400
@@ -217,7 +217,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
     texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
         cut, "mark long, row long, start long, data binary, string long").write.parquet(f"{stage}/parts")
     parts = spark.read.parquet(f"{stage}/parts")
-    partial = parts.where("string is null").select("mark", "row", "start", "data").repartition("mark").sortWithinPartitions(
+    partial = dealt_by(parts.where("string is null").select("mark", "row", "start", "data"), "mark").sortWithinPartitions(
         "mark", "row", "start").mapInArrow(_scan_marks, "row long, start long, end long")
     strings = parts.where("string is not null").select("mark", "string", "row", "start")
     again = strings.groupBy("mark", "string").count().where("count > 1").select("mark", "string")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import append_columns, read_documents
+from eventide.llm.batches import append_columns, dealt_by, read_documents
 from eventide.operators.graph import connected_components
 from eventide.session import run_dir
 
@@ -212,8 +212,8 @@ def fingerprint_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
         probes = probes.withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
         sizes = probes.groupBy("mask", "value").count().where("count > 1")
         shared = probes.join(sizes, ["mask", "value"]).checkpoint()
-        small = (shared.where(F.col("count") <= GROUP_LIMIT).select("mask", "value", "fp")
-                 .repartition("mask", "value").sortWithinPartitions("mask", "value")
+        small = (dealt_by(shared.where(F.col("count") <= GROUP_LIMIT).select("mask", "value", "fp"), "mask", "value")
+                 .sortWithinPartitions("mask", "value")
                  .mapInArrow(_linked(distance), "src long, dst long"))
         found = small if found is None else found.unionByName(small)
         large = shared.where(F.col("count") > GROUP_LIMIT)
