@@ -29,6 +29,7 @@ from eventide.session import run_dir
 
 PARTS = 4
 GROUP_LIMIT = 4096
+PROBE_COST = 200  # a row to shuffle and sort, in comparisons of two fingerprints
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -132,8 +133,7 @@ def _candidate_costs(distinct: DataFrame, parts: list[list[int]], distance: int)
         for bit in range(64 // PARTS):
             shells = [shells[0]] + [shells[k] + shells[k - 1][places ^ (1 << bit)] for k in range(1, distance + 1)]
         costs[part, 1:] = np.cumsum([(n * s).sum() for s in shells])
-        # Each probe also costs a row.
-        costs[part, 1:] += [n.sum() * len(list(combinations(range(64 // PARTS), t))) for t in range(distance + 1)]
+        costs[part, 1:] += [PROBE_COST * n.sum() * len(list(combinations(range(64 // PARTS), t))) for t in range(distance + 1)]
     return costs
 
 
