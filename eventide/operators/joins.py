@@ -150,7 +150,7 @@ def validity_intervals(entries: DataFrame, keys: list[str], ts: str, tiebreak: s
 def intervals_by_bucket(intervals: DataFrame, horizon: Column, bucket_seconds: float) -> DataFrame:
     """One row per interval and time bucket it overlaps (adds ``_b``).
 
-    Open intervals are cut at ``horizon`` (the latest fact time), so the
+    Open intervals are cut at ``horizon`` (the newest interval's start), so the
     result is bounded by (number of buckets in the period) x (keys) plus the
     number of intervals.
     """
@@ -170,17 +170,20 @@ def asof_dimension(facts: DataFrame, intervals: DataFrame, keys: list[str], fact
 
     Facts and intervals meet on (key, time bucket); each fact sees only the
     few intervals of its bucket.  The bucketed intervals are broadcast when a
-    count proves them small enough, else both sides are shuffled.  With no
+    count proves them small enough, else both sides are shuffled.  Facts later
+    than the newest interval's start meet the open intervals in its bucket, so
+    a time far in the future adds no buckets.  With no
     ``keys``, a fact matches one interval per dimension key in force.
     """
     width = int(bucket_seconds * MICROS["s"])
-    horizon = facts.select(F.max(fact_ts)).scalar()
+    horizon = intervals.select(F.max("valid_from")).scalar()
     dim = intervals_by_bucket(intervals, horizon, bucket_seconds).select(
         *[F.col(k).alias("_d_" + k) for k in keys], "_b", "valid_from", "valid_to",
         *[F.col(c).alias("_d_" + c) if c in keys else F.col(c) for c in value_cols])
     dim, _ = broadcast_if_small(dim, broadcast_rows)
     f = facts.withColumn("_t", fact_ts).withColumn(
-        "_fb", F.floor(F.unix_micros("_t") / width).cast("long"))
+        "_fb", F.when(F.col("_t").isNotNull(), F.floor(F.least(
+            F.unix_micros("_t"), F.unix_micros(horizon)) / width).cast("long")))
     cond = [F.col("_fb") == F.col("_b")]
     cond += [F.col(k) == F.col("_d_" + k) for k in keys]
     cond += [F.col("valid_from") <= F.col("_t"),

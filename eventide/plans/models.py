@@ -106,23 +106,21 @@ def login_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def minute_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per stock and minute: close, the two previous closes, net flow and trade count,
-    and the next minute's close (the label)."""
+    """Per stock and minute with a quote: close, the two closes before it however
+    old (its own where there is none), net flow and trade count, and the next
+    minute's close (the label)."""
     bars = stocks.quote_bars(spark, base_dir).withColumn(
         "m", (F.unix_micros("window_start") / 60_000_000).cast("long"))
     flow = (records(spark, base_dir, "trades")
             .groupBy("stock_id", (F.floor(F.unix_micros("event_ts") / 60_000_000)).cast("long").alias("m"))
             .agg(F.sum("quantity").cast("double").alias("net_flow"),
                  F.count(F.lit(1)).cast("double").alias("trades")))
-    closes = bars.select("stock_id", "m", "close")
-
-    def shifted(k, name):
-        return closes.select("stock_id", (F.col("m") + k).alias("m"), F.col("close").alias(name))
-
+    by_minute = Window.partitionBy("stock_id").orderBy("m")
     f = (bars.select("stock_id", "m", "window_start", "close")
-             .join(shifted(1, "close_1"), ["stock_id", "m"])
-             .join(shifted(2, "close_2"), ["stock_id", "m"])
-             .join(shifted(-1, "next_close"), ["stock_id", "m"], "left")
+             .withColumn("close_1", F.coalesce(F.lag("close").over(by_minute), "close"))
+             .withColumn("close_2", F.coalesce(F.lag("close", 2).over(by_minute), "close_1"))
+             .withColumn("next_close", F.when(F.lead("m").over(by_minute) == F.col("m") + 1,
+                                              F.lead("close").over(by_minute)))
              .join(flow, ["stock_id", "m"], "left")
              .fillna(0.0, subset=["net_flow", "trades"]))
     return (f.withColumn("ret_0", F.col("close") / F.col("close_1") - 1)
@@ -139,7 +137,7 @@ def price_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     tells which).  ``naive_forecast`` is the last close, the baseline a
     forecast has to beat.
     """
-    f = minute_features(spark, base_dir)
+    f = minute_features(spark, base_dir).checkpoint()
     lo, hi = f.agg(F.min("m"), F.max("m")).first()
     if lo is None:
         return f.limit(0)

@@ -50,7 +50,8 @@ def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_words(counts: DataFrame) -> DataFrame:
     """Words seen more than once, positioned by count (highest first), then word."""
     repeated = counts.where(F.col("count") > 1)
-    return global_position(repeated, [F.desc("count"), F.asc("word")])
+    ranked = global_position(repeated, [F.desc("count"), F.asc("word")])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def word_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:

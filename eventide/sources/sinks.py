@@ -28,9 +28,14 @@ def _with_hour(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(HOUR, hour_folder(ts))
 
 
-def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str | None = None) -> None:
-    """Writes JSON lines in hourly folders; an existing export is left as it is."""
-    (_with_hour(df, ts).write.mode(mode or retry_mode(df.sparkSession, path)).partitionBy(HOUR)
+def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str | None = None,
+                      keep_time: bool = True) -> None:
+    """Writes JSON lines in hourly folders; an existing export is left as it is.
+
+    Without ``keep_time``, ``ts`` only names the folders and is not in the lines.
+    """
+    rows = _with_hour(df, ts) if keep_time else _with_hour(df, ts).drop(ts)
+    (rows.write.mode(mode or retry_mode(df.sparkSession, path)).partitionBy(HOUR)
         .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
 
 

@@ -26,10 +26,15 @@ FLUSH_USER = "\u0000end-of-replay"
 
 
 def count_stream(messages: DataFrame) -> DataFrame:
-    """Streaming counts; rows whose window closed before they arrived are dropped."""
+    """Streaming counts; rows whose window closed before they arrived are dropped.
+
+    Copies of a message are dropped within its window, so a late message counts
+    while its window is open, and the state is gone once the window closes.
+    """
     return (messages.withWatermark("event_ts", DELAY)
-                    .dropDuplicates(["id"])
-                    .groupBy("user_name", F.window("event_ts", WINDOW).alias("w"))
+                    .groupBy("user_name", "id", F.window("event_ts", WINDOW).alias("w"))
+                    .agg(F.count(F.lit(1)).alias("copies"))
+                    .groupBy("user_name", "w")
                     .agg(F.count(F.lit(1)).alias("count"))
                     .select("user_name", F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"), "count"))

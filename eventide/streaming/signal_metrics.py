@@ -14,7 +14,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -36,16 +36,21 @@ METRIC_SCHEMA = T.StructType([
 END_INTERSECTION = "\u0000end-of-replay"
 
 
-def no_delay_stream(events: DataFrame) -> DataFrame:
-    return (events.withWatermark("event_ts", "0 seconds")
-                  .dropDuplicates(["event_id"])
-                  .groupBy("intersection_id", F.window("event_ts", "5 minutes").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("phases"),
-                       F.sum(emergency_flag()).alias("emergency_phases"))
+def _phase_counts(events: DataFrame, window: Column) -> DataFrame:
+    """Phases per intersection and window.  Copies of an event are dropped
+    within each window, so a late event counts wherever its window is open."""
+    return (events.groupBy("intersection_id", "event_id", window.alias("w"))
+                  .agg(F.max(emergency_flag()).alias("emergency"))
+                  .groupBy("intersection_id", "w")
+                  .agg(F.count(F.lit(1)).alias("phases"), F.sum("emergency").alias("emergency_phases"))
                   .select("intersection_id", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "phases", "emergency_phases"))
 
 
+def no_delay_stream(events: DataFrame) -> DataFrame:
+    return _phase_counts(events.withWatermark("event_ts", "0 seconds"), F.window("event_ts", "5 minutes"))
+
+
 def dropped_rows(progress) -> int:
     return sum(op.get("numRowsDroppedByWatermark", 0)
                for p in progress for op in p.get("stateOperators", []))
@@ -115,13 +120,7 @@ class RunningTotals(StatefulProcessor):
 
 
 def sliding_stream(events: DataFrame, disorder: str = "10 minutes") -> DataFrame:
-    return (events.withWatermark("event_ts", disorder)
-                  .dropDuplicates(["event_id"])
-                  .groupBy("intersection_id", F.window("event_ts", "5 minutes", "1 minute").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("phases"),
-                       F.sum(emergency_flag()).alias("emergency_phases"))
-                  .select("intersection_id", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "phases", "emergency_phases"))
+    return _phase_counts(events.withWatermark("event_ts", disorder), F.window("event_ts", "5 minutes", "1 minute"))
 
 
 def running_stream(sliding: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from eventide.plans import models
+from eventide.plans import models, stocks
 
 
 def test_price_forecast_runs_and_is_held_out(spark):
@@ -15,6 +15,8 @@ def test_price_forecast_runs_and_is_held_out(spark):
                      F.sqrt(F.avg((F.col("forecast") - F.col("actual")) ** 2)).alias("rmse"),
                      F.sqrt(F.avg((F.col("naive_forecast") - F.col("actual")) ** 2)).alias("naive")).first()
     assert stats.n > 0
+    # Every minute with a valid quote has a forecast, the first of a stock too.
+    assert out.where("forecast is not null").count() == stocks.quote_bars(spark, data_dir("sf0.01")).count()
     # A regression on returns must not be much worse than carrying the last close.
     assert stats.rmse <= stats.naive * 1.05
 

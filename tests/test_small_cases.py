@@ -164,6 +164,15 @@ def test_conversion_uses_rate_in_force_and_one_without(spark):
     assert maps["i6"] == {} and maps["i1"] == {"EUR": 1.25} and maps["i2"] == {"EUR": 1.5}
 
 
+def test_conversion_of_an_invoice_settled_in_the_far_future(spark):
+    snaps = frame(spark, "rate_snapshots", [(1, at(0), [("EUR", 1.25)]), (2, at(100), [("EUR", 1.5)])])
+    far = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+    inv = frame(spark, "invoices", [("o", "far", "EUR", 100.0, at(0), far), ("o", "near", "EUR", 100.0, at(0), at(99))])
+    entries = invoices.rate_list_entries(snaps)
+    got = {r.id: r.converted_amount for r in invoices.convert_in_force(inv, entries, invoices.invoice_time()).collect()}
+    assert got == {"far": 150.0, "near": 125.0}
+
+
 def test_message_counts_drop_only_closed_windows(spark):
     # Messages in id order: the third arrives after the newest time moved 10 s on.
     msgs = frame(spark, "messages", [(1, "hi", "a", at(0)), (2, "yo", "b", at(12)),

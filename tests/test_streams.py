@@ -1,10 +1,14 @@
 """Laws of the streaming jobs: restarts, batch splits and re-runs change nothing."""
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
 from eventide.plans.inputs import raw
 from eventide.session import run_dir
+from eventide.sources.tables import SCHEMAS
 from eventide.streaming import invoice_table
 
 
@@ -31,6 +35,23 @@ def test_invoice_merge_is_idempotent(spark):
     assert ids.count() == 0
 
 
+def test_late_message_counts_while_its_window_is_open(spark, tmp_path):
+    # Made-up messages in arrival order; the third is behind the newest time less 5 s.
+    from eventide.streaming.message_counts import checkpoint_resume
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    rows = [(i, "hi", "a", start + dt.timedelta(seconds=s)) for i, s in enumerate([0, 9.5, 3, 20, 21, 40])]
+    spark.createDataFrame(rows, SCHEMAS["messages"]).write.parquet(f"{tmp_path}/messages.parquet")
+    got = {(r.window_start.minute * 60 + r.window_start.second): r["count"] for r in checkpoint_resume(spark, str(tmp_path)).collect()}
+    assert got == {0: 2, 5: 1, 20: 2, 40: 1}
+
+
+def test_exported_lines_hold_each_column_once(spark, tmp_path):
+    from eventide.streaming.exports import PHASE_EXPORT_SCHEMA, export_phase_events
+    export_phase_events(raw(spark, data_dir("sf0.001"), "phase_events"), f"{tmp_path}/export")
+    line = spark.read.text(f"{tmp_path}/export").first()[0]
+    assert sorted(json.loads(line)) == sorted(PHASE_EXPORT_SCHEMA.fieldNames())
+
+
 def test_no_delay_stream_counts_or_drops_every_event(spark):
     from eventide.streaming.signal_metrics import run_no_delay_job
     base = data_dir("sf0.001")
