@@ -9,7 +9,7 @@ priced trade per account and minute (quantity is not part of it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_time, utc_day
@@ -226,6 +226,39 @@ def quote_bars(spark: SparkSession, base_dir: str) -> DataFrame:
                   F.count(F.lit(1)).alias("quotes")))
 
 
+def _each_day(rows: DataFrame, keys: list[str], horizon) -> DataFrame:
+    """Repeats each row of a key on every day up to the day before its next row,
+    and the last one up to ``horizon``."""
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), horizon)
+    held = rows.withColumn("_until", F.least(until, horizon)).where(F.col("day") <= F.col("_until"))
+    return held.withColumn("day", F.explode(F.sequence("day", "_until"))).drop("_until")
+
+
+def portfolio_valuation_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every account's holding of each stock at the end of each trading day, at
+    the stock's last valid quote so far.
+
+    Trades and quotes are first reduced to one row per day, so the ordered steps
+    see at most as many rows of a key as the period has days.
+    """
+    day = utc_day("event_ts").alias("day")
+    trades, prices = raw(spark, base_dir, "trades"), raw(spark, base_dir, "prices")
+    trading_days = trades.select(day).distinct()
+    horizon = trades.select(F.max(utc_day("event_ts"))).scalar()
+    holding = ["account_id", "stock_id"]
+    so_far = Window.partitionBy(*holding).orderBy("day")
+    positions = (records(spark, base_dir, "trades").groupBy(*holding, day).agg(F.sum("quantity").alias("bought"))
+                 .withColumn("position", F.sum("bought").over(so_far)).drop("bought"))
+    closes = prices.where("price > 0").groupBy("stock_id", day).agg(
+        F.max_by("price", F.struct("event_ts", "seq")).alias("close_price"))
+    held = _each_day(positions, holding, horizon).join(trading_days, "day", "left_semi")
+    return (held.join(_each_day(closes, ["stock_id"], horizon), ["stock_id", "day"], "left")
+                .select(*holding, "day", "position", "close_price",
+                        (F.col("position") * F.col("close_price")).alias("market_value")))
+
+
+
 # DuckDB statements stating what the queries above return (brute force).
 _PRICED_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trades), p AS (SELECT DISTINCT * FROM prices),
@@ -306,3 +339,13 @@ SELECT stock_id, to_timestamp(floor(epoch_ms(event_ts) / 60000) * 60) AS window_
        arg_min(price, (event_ts, seq)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (event_ts, seq)) AS close, count(*) AS quotes
 FROM (SELECT DISTINCT * FROM prices) WHERE price > 0 GROUP BY 1, 2"""
+
+PORTFOLIO_VALUATION_DAILY_SQL = """WITH t AS (SELECT DISTINCT *, CAST(event_ts AS DATE) AS day FROM trades),
+d AS (SELECT DISTINCT day FROM t),
+h AS (SELECT account_id, stock_id, d.day, CAST(sum(quantity) AS BIGINT) AS position
+      FROM t JOIN d ON t.day <= d.day GROUP BY ALL),
+q AS (SELECT stock_id, d.day, price,
+             row_number() OVER (PARTITION BY stock_id, d.day ORDER BY event_ts DESC, seq DESC) AS place
+      FROM (SELECT DISTINCT * FROM prices WHERE price > 0) p JOIN d ON CAST(p.event_ts AS DATE) <= d.day)
+SELECT account_id, h.stock_id, h.day, position, price AS close_price, position * price AS market_value
+FROM h LEFT JOIN q ON q.stock_id = h.stock_id AND q.day = h.day AND place = 1"""

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.sequential import arrival_chunk, max_before, running_aggregate
 from eventide.plans.inputs import raw
 from eventide.plans.messages import MESSAGE_COUNTS_JOB_SQL
 from eventide.session import run_dir
-from eventide.sources.replay import BATCH, FolderFeed, stage_batches
-from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.sources.replay import FolderFeed, stage_batches
+from eventide.sources.tables import SCHEMAS
+from eventide.streaming.arrivals import judge_arrivals, on_time_stream
 
 WINDOW = "5 seconds"
 DELAY = "5 seconds"
@@ -40,63 +40,34 @@ def count_stream(messages: DataFrame) -> DataFrame:
                             F.col("w.end").alias("window_end"), "count"))
 
 
-def replay_batches(spark: SparkSession, base_dir: str, batches: int) -> DataFrame:
-    """Messages with the micro-batch key of an id-ordered replay.
-
-    Ids are cut into ``batches`` equal ranges, and a new micro-batch also
-    starts at every message that arrives behind the watermark (its window
-    closed ``DELAY`` before the newest earlier message).  The stream's
-    watermark moves only between micro-batches, so this makes the stream drop
-    exactly those messages.  Copies of one id share their batch.
-    """
-    messages = raw(spark, base_dir, "messages")
-    chunk = arrival_chunk(messages, "id")
-    distinct = messages.distinct()
-    wm = max_before(distinct, "id", F.col("event_ts"), "_wm", chunk=chunk)
-    w_end = F.unix_micros(F.window("event_ts", WINDOW).end)
-    late = (w_end <= F.unix_micros("_wm") - DELAY_SECONDS * 1_000_000)
-    flagged = wm.withColumn("_late", F.coalesce(late, F.lit(False)).cast("long"))
-    counted = running_aggregate(flagged, [], ["id"], chunk, sums={"_late_so_far": F.col("_late")})
-    lo, hi = distinct.agg(F.min("id"), F.max("id")).first()
-    width = max(1, -(-(hi - lo + 1) // batches)) if lo is not None else 1
-    key = (F.floor((F.col("id") - F.lit(lo or 0)) / width) * F.lit(1 << 32)
-           + F.col("_late_so_far"))
-    keys = counted.select("id", key.cast("long").alias("_key"))
-    return messages.join(keys, "id").select(*messages.columns, "_key")
-
-
 def checkpoint_resume(spark: SparkSession, base_dir: str, batches: int = 6) -> DataFrame:
-    """Replays the messages in id order, stopping the stream after every
-    micro-batch and resuming it from its checkpoint, and returns the sink."""
+    """Replays the messages in id order in ``batches`` micro-batches, stopping the
+    stream after each and resuming it from its checkpoint, and returns the sink."""
     root = run_dir(spark, "message-counts")
-    keyed = replay_batches(spark, base_dir, batches)
-    stage_batches(keyed, F.col("_key"), f"{root}/staged")
-    order = [r[0] for r in spark.read.parquet(f"{root}/staged").select(BATCH).distinct()
-             .orderBy(BATCH).collect()]
+    messages = raw(spark, base_dir, "messages")
+    lo, hi, end = messages.agg(F.min("id"), F.max("id"), F.max("event_ts")).first()
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // batches))
+    stage_batches(messages, F.floor((F.col("id") - F.lit(lo or 0)) / width), f"{root}/staged")
     feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["messages"].fieldNames())
-    return _run(spark, feed, root, order)
 
+    def count():
+        (count_stream(on_time_stream(spark, "messages", f"{root}/arrivals"))
+            .writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/sink")
+            .trigger(availableNow=True).start().awaitTermination())
 
-def _run(spark, feed, root, order):
     def run_once():
-        q = (count_stream(read_stream(spark, f"{root}/source", "messages"))
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .option("path", f"{root}/sink")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+        judge_arrivals(spark, f"{root}/source", "messages", "id", F.window("event_ts", WINDOW).end,
+                       DELAY_SECONDS, f"{root}/arrivals")
+        count()
 
-    # One arrival batch per run: each run is one micro-batch, then a stop.
-    for b in order:
-        feed.push(b)
+    for k in range(batches if hi is not None else 0):
+        feed.push(k)
         run_once()
-    last = spark.read.parquet(feed.source).agg(F.max("id"), F.max("event_ts")).first()
-    flush = spark.createDataFrame(
-        [(last[0] + 1, "", FLUSH_USER, last[1])], SCHEMAS["messages"]).withColumn(
-        "event_ts", F.col("event_ts") + F.expr("INTERVAL 1 DAY"))
-    feed.push_rows(flush)
+    feed.push_rows(spark.createDataFrame([((hi or 0) + 1, "", FLUSH_USER, end)], SCHEMAS["messages"])
+                   .withColumn("event_ts", F.col("event_ts") + F.expr("INTERVAL 1 DAY")))
     run_once()
-    run_once()   # the watermark moved past every real window: emit them
+    count()   # the watermark moved past every real window: emit them
     return (spark.read.schema("user_name string, window_start timestamp, window_end timestamp, "
                               "count long").parquet(f"{root}/sink")
                  .where(F.col("user_name").isNull() | (F.col("user_name") != FLUSH_USER)))

@@ -3,13 +3,14 @@
 Phase events are read under their schema, redelivered events dropped, and
 counted per intersection in 5-minute tumbling windows with a watermark of
 zero delay: an event whose window has already closed when it arrives is
-dropped silently.  Closed windows are appended as UTF-8 JSON lines (nulls
-kept) in hourly folders; the checkpoint makes a restart count each event
-once.  The number of dropped rows comes from the query's progress reports.
+dropped and only its number is reported.  Closed windows are appended as UTF-8
+JSON lines (nulls kept) in hourly folders; the checkpoint makes a restart count
+each event once.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
 
 import pandas as pd
@@ -21,10 +22,12 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from eventide.functions.signals import emergency_flag
 from eventide.plans.inputs import raw
+from eventide.plans.signals import SIGNAL_METRICS_NO_DELAY_JOB_SQL
 from eventide.session import run_dir
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.sinks import read_hourly_json, write_stream_hourly_json
 from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.streaming.arrivals import judge_arrivals, late_records, on_time_stream
 
 METRIC_SCHEMA = T.StructType([
     T.StructField("intersection_id", T.StringType()),
@@ -51,46 +54,51 @@ def no_delay_stream(events: DataFrame) -> DataFrame:
     return _phase_counts(events.withWatermark("event_ts", "0 seconds"), F.window("event_ts", "5 minutes"))
 
 
-def dropped_rows(progress) -> int:
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for p in progress for op in p.get("stateOperators", []))
-
-
 def run_no_delay_job(spark: SparkSession, base_dir: str, batches: int = 8) -> tuple[DataFrame, int]:
     """Replays the events in arrival (seq) order in ``batches`` micro-batches,
     restarting between them.  Returns the exported windows and the number of
-    rows the watermark dropped."""
+    events whose window had closed before they arrived."""
     root = run_dir(spark, "signal-no-delay")
     ev = raw(spark, base_dir, "phase_events")
-    lo, hi = ev.agg(F.min("seq"), F.max("seq")).first()
+    lo, hi, end = ev.agg(F.min("seq"), F.max("seq"), F.max("event_ts")).first()
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // batches))
     stage_batches(ev, F.floor((F.col("seq") - F.lit(lo or 0)) / width), f"{root}/staged")
     feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["phase_events"].fieldNames())
-    dropped = 0
+    closes = F.window("event_ts", "5 minutes").end
+
+    def count():
+        on_time = on_time_stream(spark, "phase_events", f"{root}/arrivals")
+        (write_stream_hourly_json(no_delay_stream(on_time), "window_start", f"{root}/metrics", f"{root}/checkpoint")
+            .trigger(availableNow=True).start().awaitTermination())
 
     def run_once():
-        nonlocal dropped
-        q = write_stream_hourly_json(no_delay_stream(read_stream(spark, f"{root}/source",
-                                                                 "phase_events")),
-                                     "window_start", f"{root}/metrics", f"{root}/checkpoint")
-        query = q.trigger(availableNow=True).start()
-        query.awaitTermination()
-        dropped += dropped_rows(query.recentProgress)
+        judge_arrivals(spark, f"{root}/source", "phase_events", "seq", closes, 0, f"{root}/arrivals")
+        count()
 
-    for k in range(batches):
+    for k in range(batches if hi is not None else 0):
         feed.push(k)
         run_once()
     # Close the open windows with one far-future event of a marker intersection.
-    end = ev.agg(F.max("event_ts")).first()[0]
     feed.push_rows(spark.createDataFrame([(END_INTERSECTION, "", end, 1, (hi or 0) + 1)],
                                          SCHEMAS["phase_events"])
                    .withColumn("event_ts", F.col("event_ts") + F.expr("INTERVAL 1 DAY")))
     run_once()
-    run_once()
+    count()
     out = read_hourly_json(spark, f"{root}/metrics", METRIC_SCHEMA).drop("hour")
+    dropped = late_records(spark, "phase_events", "event_id", f"{root}/arrivals")
     return out.where(F.col("intersection_id") != END_INTERSECTION), dropped
 
 
+def signal_metrics_no_delay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exported windows of the live zero-delay job; logs how many events it dropped."""
+    windows, dropped = run_no_delay_job(spark, base_dir)
+    logging.getLogger(__name__).warning("%d phase events came after their window had closed", dropped)
+    return windows
+
+
+SIGNAL_METRICS_NO_DELAY_STREAM_SQL = SIGNAL_METRICS_NO_DELAY_JOB_SQL
+
+
 # --- Sliding counts, running totals and rollups as three chained streams ---
 
 SLIDING_SCHEMA = METRIC_SCHEMA

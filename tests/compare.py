@@ -61,11 +61,18 @@ def duck_rows(con, sql):
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _equal(got, want) -> bool:
+    """Rounded values may differ by one unit where the mean lies between two of them."""
+    if isinstance(got, float) and isinstance(want, float):
+        return abs(got - want) < 1.5e-6
+    return got == want
+
+
 def assert_same(df, con, sql, columns=None):
     got = spark_rows(df)
     want = duck_rows(con, sql)
     if columns is not None:
         assert list(df.columns) == columns
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if g != w and not all(map(_equal, g, w))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

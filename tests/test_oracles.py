@@ -10,7 +10,7 @@ from compare import assert_same, data_dir, duck
 MODULES = ["plans.stocks", "plans.signals", "plans.logins", "plans.invoices", "plans.vehicles",
            "plans.messages", "plans.words", "plans.audit", "streaming.exports",
            "streaming.message_counts", "streaming.login_alerts", "streaming.invoice_table",
-           "streaming.vehicle_join", "streaming.phase_validator"]
+           "streaming.vehicle_join", "streaming.phase_validator", "streaming.signal_metrics"]
 
 
 def _pairs():
