@@ -96,6 +96,17 @@ def test_word_and_line_repeats():
     assert perplexity.repeated_lines("x\n\nx\n \ny") == 1
 
 
+def test_perplexity_bands_reject_odd_texts_only(spark):
+    # Made-up texts: plain sentences of random words, one in signs, one without text.
+    rng = np.random.default_rng(4)
+    words = "the river ran under old stone bridges while people walked home from market with bread and apples".split()
+    rows = [(i, " ".join(rng.choice(words, 120)), "en") for i in range(200)]
+    rows += [(200, " ".join(w + "%%%&&&" for w in rng.choice(words, 120)), "en"), (201, None, None)]
+    kept = {r.doc_id: r.kept for r in perplexity.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept[200] and not kept[201] and sum(kept.values()) >= 198
+
+
 def test_kneser_ney_sums_to_one():
     grams, counts = np.unique(perplexity.ngrams(np.frombuffer(b"the cat and the dog and the cat", np.uint8)), return_counts=True)
     model = perplexity.KneserNey(grams, counts)
