@@ -107,6 +107,18 @@ def test_perplexity_bands_reject_odd_texts_only(spark):
     assert not kept[200] and not kept[201] and sum(kept.values()) >= 198
 
 
+def test_each_language_has_its_own_band(spark):
+    # Made-up texts: two languages with sentences from different words and letters.
+    rng = np.random.default_rng(6)
+    words = {"en": "the river ran under old stone bridges while people walked home".split(),
+             "ro": "zzq xqz qqx zxq xxz qzx zqq xzq qxz zxx xqq qzz".split()}
+    rows = [(i, " ".join(rng.choice(words[lang], 120)), lang) for i, lang in enumerate(["en"] * 150 + ["ro"] * 10)]
+    rows.append((200, None, None))
+    found = perplexity.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len({r.lang_group for r in found}) == 3
+    assert all(r.kept for r in found if r.doc_id != 200)
+
+
 def test_kneser_ney_sums_to_one():
     grams, counts = np.unique(perplexity.ngrams(np.frombuffer(b"the cat and the dog and the cat", np.uint8)), return_counts=True)
     model = perplexity.KneserNey(grams, counts)
