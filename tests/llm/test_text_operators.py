@@ -119,6 +119,20 @@ def test_each_language_has_its_own_band(spark):
     assert all(r.kept for r in found if r.doc_id != 200)
 
 
+def test_garbled_and_shuffled_texts_in_other_scripts_are_rejected(spark):
+    # Made-up Cyrillic texts of fixed word pairs, then one with garbled letters and one with shuffled words.
+    rng = np.random.default_rng(8)
+    words = ("река текла старым мостом люди несли хлеб домой дети играли тихий вечер густой туман старик чинил лодку озера "
+             "новую школу город открыл белый снег падал медленно птицы пели громко утром синее море шумело рядом").split()
+    pairs = [" ".join(words[i:i + 2]) for i in range(0, len(words), 2)]
+    rows = [(i, " ".join(rng.choice(pairs, 14, replace=False)), "ru") for i in range(300)]
+    rows.append((300, " ".join("".join(rng.permutation(list(w + "ъэщ"))) for w in rows[0][1].split()), "ru"))
+    rows.append((301, " ".join(rng.permutation(rows[1][1].split())), "ru"))
+    kept = {r.doc_id: r.kept for r in perplexity.apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept[300] and not kept[301] and sum(kept.values()) >= 295
+
+
 def test_kneser_ney_sums_to_one():
     grams, counts = np.unique(perplexity.ngrams(np.frombuffer(b"the cat and the dog and the cat", np.uint8)), return_counts=True)
     model = perplexity.KneserNey(grams, counts)
