@@ -7,6 +7,9 @@ that lies inside another of the same or a higher priority gives way to it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +126,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     words = lambda column: F.regexp_count(column, F.lit(WORD)).cast("long")
     keywords = sorted({k for _, k, _ in LICENCES})
     small = F.lower(value)
-    gate = small.contains("licen") | small.contains("cc") | small.contains("wtfpl")
+    # Every rule's match holds its keyword, and every phrase one of them too.
+    gate = reduce(or_, [small.contains(k) for k in keywords])
     pieces = F.split(value, any_phrase, -1)
     marked = docs.withColumn("n_words", words(value)).withColumn("_gate", gate).withColumn("_pieces", F.when(
         F.col("_gate") & F.regexp_like(value, F.lit(any_phrase)), pieces))
@@ -131,7 +135,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     base = F.array(*[F.when(F.col("_pieces").isNotNull() & F.regexp_like(value, F.lit(phrase % p.replace(" ", GAP))), F.lit(label))
                      for p, label in PHRASES.items()])
     held = F.array_distinct(F.transform(F.regexp_extract_all(
-        value, F.lit(rf"(?i)\b(?:{'|'.join(keywords)})\b"), F.lit(0)), F.lower))
+        value, F.lit(rf"(?i)(?<![0-9a-z])(?:{'|'.join(keywords)})(?![0-9a-z])"), F.lit(0)), F.lower))
     found = F.when(F.col("_gate"), _bind(_bind(held, lambda k: _detections(value, k)), _standing))
     marked = (marked.withColumn("n_base", F.coalesce(F.size("_pieces") - 1, F.lit(0)).cast("long"))
               .withColumn("first_word", F.when(F.col("_pieces").isNotNull(), words(F.col("_pieces")[0])))

@@ -91,6 +91,13 @@ def test_license_labels(texts):
     assert rows[1].n_words == 0 and rows[1].labels == ""
 
 
+def test_license_names_need_no_other_keyword(spark):
+    notices = {"Released under BSD 2-Clause.": "bsd-2-clause", "Text under Creative Commons Attribution-ShareAlike 4.0.": "cc-by-sa",
+               "_BSD 3-Clause_": "bsd-3-clause", "Nothing of that kind.": ""}
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r.text: r.labels for r in rows} == notices
+
+
 def test_word_and_line_repeats():
     assert perplexity.repeated_words("a b c d e f g h " * 2) == (16, 16)
     assert perplexity.repeated_lines("x\n\nx\n \ny") == 1
