@@ -98,6 +98,18 @@ def test_license_names_need_no_other_keyword(spark):
     assert {r.text: r.labels for r in rows} == notices
 
 
+def test_license_identifiers_headers_and_bodies(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0", "# SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
+        "under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of": "gpl,gpl-3.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd",
+        "We went with MIT and the curl of the river.": ""}
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r.text: r.labels for r in rows} == notices
+
+
 def test_word_and_line_repeats():
     assert perplexity.repeated_words("a b c d e f g h " * 2) == (16, 16)
     assert perplexity.repeated_lines("x\n\nx\n \ny") == 1
