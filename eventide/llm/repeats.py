@@ -9,7 +9,8 @@ and reports each repeat that more than one character precedes (a maximal one)
 with all its occurrences.
 
 A passage that very many texts share leaves as many different stretches at its
-edges, all of one mark.  Such a crowded mark is not gathered in one task: the
+edges, all of one mark.  The same
+holds for long texts that repeat one word or line.  Such a crowded mark is not gathered in one task: the
 hashes of its 400-byte strings are counted instead, which Spark does in parts.
 """
 
@@ -19,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,7 @@ LENGTH = 400
 MARK = 100
 BATCH_BYTES = 2 << 20
 CROWD = 2000  # different stretches of a mark that one suffix array takes
+STRINGS = 1 << 16  # string hashes in a batch
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -175,13 +177,13 @@ def _spans_batch(rows):
         yield pa.RecordBatch.from_pydict(dict(zip(("row", "start", "end"), map(pa.array, zip(*spans)))))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = BATCH_BYTES) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
     A byte goes if a 400-byte string covers it that also starts anywhere else,
     in the same text or another.  Null texts count as empty; shorter texts stay.
     Marks with more than ``crowd`` different stretches are counted by string,
-    with the same result.
+    with the same result; so are those with more than ``crowd_bytes`` in them.
     """
     spark, stage = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{stage}/texts")
@@ -199,20 +201,27 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
     kinds = pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one"))
     copied = kinds.where("n > 1").select("mark", "hash")
     whole = pieces.join(copied, ["mark", "hash"]).select("row", "start", "end")
-    several = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.max("again").alias("again")).where("kinds > 1 or again").select(
-        "mark", (F.col("kinds") > crowd).alias("crowded"))
+    several = kinds.groupBy("mark").agg(
+        F.count("*").alias("kinds"), F.max("again").alias("again"), F.sum(F.col("one.end") - F.col("one.start")).alias("bytes")).where("kinds > 1 or again").select(
+        "mark", ((F.col("kinds") > crowd) | (F.col("bytes") > crowd_bytes)).alias("crowded"))
     wanted = kinds.join(several, "mark").groupBy("one.row").agg(F.collect_list(F.struct("mark", "one.start", "one.end", "crowded")).alias("cuts"))
 
     def cut(batches):
+        def part(mark, row, start, data, string):
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((mark, row, start, data, string), (
+                pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))], names=["mark", "row", "start", "data", "string"])
+
         for batch in batches:
             for value, row, cuts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                data, out = value.encode(), []
+                data = value.encode()
+                if out := [(c["mark"], row, c["start"], data[c["start"]:c["end"]], None) for c in cuts if not c["crowded"]]:
+                    yield part(*zip(*out))
                 for c in cuts:
-                    piece = data[c["start"]:c["end"]]
-                    out += ([(c["mark"], row, c["start"] + i, None, h) for i, h in enumerate(string_hashes(piece, LENGTH).view(np.int64).tolist())]
-                            if c["crowded"] else [(c["mark"], row, c["start"], piece, None)])
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                    zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))], names=["mark", "row", "start", "data", "string"])
+                    hashes = string_hashes(data[c["start"]:c["end"]], LENGTH).view(np.int64) if c["crowded"] else ()
+                    for at in range(0, len(hashes), STRINGS):
+                        some = hashes[at:at + STRINGS]
+                        yield part(np.full(len(some), c["mark"]), np.full(len(some), row), c["start"] + at + np.arange(len(some)),
+                                   [None] * len(some), some)
 
     texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
         cut, "mark long, row long, start long, data binary, string long").write.parquet(f"{stage}/parts")
@@ -222,6 +231,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
     strings = parts.where("string is not null").select("mark", "string", "row", "start")
     again = strings.groupBy("mark", "string").count().where("count > 1").select("mark", "string")
     counted = strings.join(again, ["mark", "string"]).select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    # Neighbouring strings become one span, as a long text may have millions.
+    order = Window.partitionBy("row").orderBy("start")
+    counted = counted.withColumn("first", F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")).withColumn(
+        "span", F.sum("first").over(order)).groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
     spans = whole.unionByName(partial).unionByName(counted).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = texts.join(spans, texts["_row"] == spans["row"], "left").drop("row", "_row")
     kept = [f for f in docs.schema.fields if f.name not in ("kept", "n_removed", "n_spans")]

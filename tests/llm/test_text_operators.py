@@ -68,6 +68,14 @@ def test_crowded_marks_give_the_same_spans(spark):
     assert [r[2] for r in found[0]] == want
 
 
+def test_long_periodic_texts_are_counted_in_parts(spark):
+    # Made-up padding: one line again and again, in texts of different lengths.
+    docs = spark.createDataFrame([(i, "line of padding\n" * (3000 + i)) for i in range(4)], "doc_id long, text string")
+    want = sorted((r.doc_id, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, crowd_bytes=1 << 30).collect())
+    got = sorted((r.doc_id, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, crowd_bytes=10_000).collect())
+    assert got == want == [(i, 16 * (3000 + i), 1) for i in range(4)]
+
+
 def test_groups_join_copies_and_empty_texts(texts):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(texts).collect()}
     assert {(1, 1), (2, 1), (3, 3), (4, 3)} <= groups
