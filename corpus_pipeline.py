@@ -16,6 +16,8 @@ from eventide.llm import byte_bpe, decontaminate, repeats, simhash, toxicity
 from eventide.llm.batches import read_documents
 from eventide.session import run_dir
 
+PASSAGE_BYTES = 230  # 99 of 100 passages of 51 words are at least that long
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose probability of any abuse is below one half."""
@@ -33,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages that occur more than once.  A character that
     a cut splits goes too."""
-    left = repeats.remove_repeats(docs)
+    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
     text = F.when(F.col("n_removed") > 0, _readable("kept")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)

@@ -158,29 +158,30 @@ def repeated_spans(rows: list[tuple], length: int = LENGTH) -> list[tuple[int, i
             for r, (a, b) in zip(inside.tolist(), edges.tolist())]
 
 
-def _scan_marks(batches):
+def _scan_marks(batches, length: int):
     """Suffix arrays over whole groups of a mark, about ``BATCH_BYTES`` each."""
     held, size = [], 0
     for batch in batches:
         for row in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if size >= BATCH_BYTES and row[0] != held[-1][0]:
-                yield from _spans_batch(held)
+                yield from _spans_batch(held, length)
                 held, size = [], 0
             held.append(row)
             size += len(row[3])
     if held:
-        yield from _spans_batch(held)
+        yield from _spans_batch(held, length)
 
 
-def _spans_batch(rows):
-    if spans := repeated_spans(rows):
+def _spans_batch(rows, length: int):
+    if spans := repeated_spans(rows, length):
         yield pa.RecordBatch.from_pydict(dict(zip(("row", "start", "end"), map(pa.array, zip(*spans)))))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = BATCH_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = BATCH_BYTES,
+                   length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
-    A byte goes if a 400-byte string covers it that also starts anywhere else,
+    A byte goes if a string of ``length`` bytes covers it that also starts anywhere else,
     in the same text or another.  Null texts count as empty; shorter texts stay.
     Marks with more than ``crowd`` different stretches are counted by string,
     with the same result; so are those with more than ``crowd_bytes`` in them.
@@ -192,7 +193,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
     def mark(batches):
         for batch in sized_slices(batches, text):
             found = [(*s, row) for value, row in zip(batch.column(text).to_pylist(), batch.column("_row").to_pylist())
-                     for s in stretches((value or "").encode())]
+                     for s in stretches((value or "").encode(), length)]
             if found:
                 yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "again", "row"), map(pa.array, zip(*found)))))
 
@@ -217,7 +218,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
                 if out := [(c["mark"], row, c["start"], data[c["start"]:c["end"]], None) for c in cuts if not c["crowded"]]:
                     yield part(*zip(*out))
                 for c in cuts:
-                    hashes = string_hashes(data[c["start"]:c["end"]], LENGTH).view(np.int64) if c["crowded"] else ()
+                    hashes = string_hashes(data[c["start"]:c["end"]], length).view(np.int64) if c["crowded"] else ()
                     for at in range(0, len(hashes), STRINGS):
                         some = hashes[at:at + STRINGS]
                         yield part(np.full(len(some), c["mark"]), np.full(len(some), row), c["start"] + at + np.arange(len(some)),
@@ -227,10 +228,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
         cut, "mark long, row long, start long, data binary, string long").write.parquet(f"{stage}/parts")
     parts = spark.read.parquet(f"{stage}/parts")
     partial = dealt_by(parts.where("string is null").select("mark", "row", "start", "data"), "mark").sortWithinPartitions(
-        "mark", "row", "start").mapInArrow(_scan_marks, "row long, start long, end long")
+        "mark", "row", "start").mapInArrow(lambda batches: _scan_marks(batches, length), "row long, start long, end long")
     strings = parts.where("string is not null").select("mark", "string", "row", "start")
     again = strings.groupBy("mark", "string").count().where("count > 1").select("mark", "string")
-    counted = strings.join(again, ["mark", "string"]).select("row", "start", (F.col("start") + LENGTH).alias("end"))
+    counted = strings.join(again, ["mark", "string"]).select("row", "start", (F.col("start") + length).alias("end"))
     # Neighbouring strings become one span, as a long text may have millions.
     order = Window.partitionBy("row").orderBy("start")
     counted = counted.withColumn("first", F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")).withColumn(

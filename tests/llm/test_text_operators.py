@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from eventide.llm import (byte_bpe, decontaminate, language, licenses, perplexity, quality, repeats,
                           simhash, token_counts, toxicity)
 
@@ -76,6 +77,17 @@ def test_long_periodic_texts_are_counted_in_parts(spark):
     assert got == want == [(i, 16 * (3000 + i), 1) for i in range(4)]
 
 
+def test_pipeline_cuts_repeated_passages_of_51_words(spark):
+    # Made-up words: one passage of 51 in two texts.
+    rng = np.random.default_rng(9)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), 5)) for _ in range(n))
+    passage = words(51)
+    rows = [(i, f"{words(80)} {passage} {words(80)}", 0) for i in range(2)] + [(2, words(200), 0)]
+    left = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    assert len(left) == 3 and not any(passage in r.text for r in left)
+    assert {r.text for r in left if r.doc_id == 2} == {rows[2][1]}
+
+
 def test_groups_join_copies_and_empty_texts(texts):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(texts).collect()}
     assert {(1, 1), (2, 1), (3, 3), (4, 3)} <= groups
