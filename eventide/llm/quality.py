@@ -78,11 +78,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
               .where(may_learn_from() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
     fit = rows.join(F.broadcast(labels), "doc_id").select("stats", "quality").collect()
-    model = Discriminant(np.array([r[0] for r in fit]).reshape(len(fit), -1), np.array([r[1] for r in fit]))
+    model = Discriminant(np.array([r[0] for r in fit]), np.array([r[1] for r in fit]))
 
     def score(batches):
-        for batch in batches:
-            stats = np.array(batch.column("stats").to_pylist()).reshape(batch.num_rows, -1)
+        for batch in (b for b in batches if b.num_rows):
+            stats = np.array(batch.column("stats").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(model.score(stats))],
                                              names=["doc_id", "held_out", "score"])
 

@@ -29,8 +29,10 @@ from eventide.session import run_dir
 
 LENGTH = 400
 MARK = 100
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10  # of one suffix array
 CROWD = 2000  # different stretches of a mark that one suffix array takes
+CROWD_BYTES = 1 << 20  # and their bytes
+WORD = 7  # symbols that the first sort compares
 STRINGS = 1 << 16  # string hashes in a batch
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -73,30 +75,56 @@ def _runs(text: bytes, low: np.ndarray, length: int, mark: int) -> list[tuple[in
             for m, a, b in zip(marks, starts.tolist(), ends.tolist())]
 
 
-def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order, and the common prefix of each with the one before."""
+def suffix_array(symbols: np.ndarray, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order, and the common prefix of each with the one before (0 if
+    it is below ``shortest``).
+
+    ``symbols`` are bytes plus one; 0 ends a text, and no prefix goes beyond it.
+    Suffixes are sorted by their first seven symbols, then by twice as many in
+    each round.  Only those that are still tied take part.
+    """
     n = len(symbols)
-    ranks, size = [np.unique(symbols, return_inverse=True)[1].astype(np.int64)], 1
+    places = np.arange(n, dtype=np.int32)
+    ends = np.flatnonzero(symbols == 0)
+    left = ends[np.searchsorted(ends, places)] - places  # symbols up to the end of the text
+    key, padded = np.zeros(n, np.int64), np.concatenate((symbols.astype(np.int64), np.zeros(WORD, np.int64)))
+    for i in range(WORD):
+        key = key << 9 | np.where(left > i, padded[i:i + n], 0)
+    order = np.argsort(key, kind="stable").astype(np.int32)
+    key = key[order]
+    first = np.concatenate(([True], (key[1:] != key[:-1]) | (left[order[1:]] < WORD)))
+    rank = np.empty(n, np.int32)
+    rank[order] = np.maximum.accumulate(np.where(first, places, 0))
+    ranks, size = [rank], WORD
     while True:
-        rank = ranks[-1]
-        after = np.zeros(n, np.int64)
-        after[:-size] = rank[size:] + 1
-        key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate(([0], np.cumsum(key[order[1:]] != key[order[:-1]])))
-        size *= 2
-        if new[order[-1]] == n - 1 or size >= n:
+        tied = np.flatnonzero(~(first & np.concatenate((first[1:], [True]))))
+        if not len(tied):
             break
-        ranks.append(new)
-    a, b, common = order[:-1].copy(), order[1:].copy(), np.zeros(n, np.int64)
+        suffixes = order[tied]
+        key = rank[suffixes].astype(np.int64) << 32 | rank[suffixes + size]
+        by_key = np.argsort(key, kind="stable")
+        key, suffixes = key[by_key], suffixes[by_key]
+        order[tied] = suffixes
+        first[tied] = np.concatenate(([True], key[1:] != key[:-1]))
+        rank = rank.copy()
+        rank[suffixes] = np.maximum.accumulate(np.where(first[tied], tied, 0))
+        ranks.append(rank)
+        size *= 2
+    # The last round whose ties are shorter than ``shortest`` leaves the pairs that matter.
+    enough = max((k for k in range(len(ranks)) if WORD << k <= shortest), default=-1)
+    pairs = np.arange(1, n) if enough < 0 else np.flatnonzero(ranks[enough][order[1:]] == ranks[enough][order[:-1]]) + 1
+    a, b, shared = order[pairs - 1].copy(), order[pairs].copy(), np.zeros(len(pairs), np.int64)
     for level in range(len(ranks) - 1, -1, -1):
-        inside = (a < n) & (b < n)
-        same = np.zeros(n - 1, bool)
-        same[inside] = ranks[level][a[inside]] == ranks[level][b[inside]]
-        common[1:][same] += 1 << level
-        a[same] += 1 << level
-        b[same] += 1 << level
+        same = np.flatnonzero(ranks[level][a] == ranks[level][b])
+        for x in (a, b, shared):
+            x[same] += WORD << level
+    more = np.ones(len(pairs), bool)
+    for _ in range(WORD - 1):
+        more &= (symbols[a] == symbols[b]) & (symbols[a] > 0)
+        for x in (a, b, shared):
+            x[more] += 1
+    common = np.zeros(n, np.int64)
+    common[pairs] = np.where(shared >= shortest, shared, 0)
     return order, common
 
 
@@ -104,23 +132,24 @@ def maximal_repeats(symbols: np.ndarray, shortest: int):
     """The sorted suffixes, and ``(length, first, last)`` of each repeat of
     ``shortest`` symbols or more that can be made longer neither to the left nor
     to the right: it starts at ``order[first:last]``."""
-    order, common = suffix_array(symbols)
+    order, common = suffix_array(symbols, shortest)
     return order, _intervals(symbols, order, common, shortest)
 
 
 def _intervals(symbols: np.ndarray, order: np.ndarray, common: np.ndarray, shortest: int):
-    before = np.where(order > 0, symbols[order - 1], -1)
+    before = symbols[order - 1].astype(np.int64)
+    before = np.where((before == 0) | (order == 0), -1 - order, before)  # no two starts of texts are alike
     change = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))  # equal at both ends: one character before all
     edges = np.flatnonzero(np.diff(np.concatenate(([0], common >= shortest, [0]))))
     for first, last in edges.reshape(-1, 2).tolist():
-        if change[first - 1] == change[last - 1] and before[first - 1] >= 0:
+        if change[first - 1] == change[last - 1]:
             continue
         stack: list[tuple[int, int]] = []
         for i, value in enumerate([*common[first:last].tolist(), 0], first):
             start = i - 1
             while stack and stack[-1][0] > value:
                 length, start = stack.pop()
-                if change[start] != change[i - 1] or before[start] < 0:
+                if change[start] != change[i - 1]:
                     yield length, start, i
             if value and (not stack or stack[-1][0] < value):
                 stack.append((value, start))
@@ -140,10 +169,8 @@ def repeated_spans(rows: list[tuple], length: int = LENGTH) -> list[tuple[int, i
         return []
     sizes = np.array([len(r[3]) + 1 for r in regions])
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    symbols = np.frombuffer(b"\0".join([*(r[3] for r in regions), b""]), np.uint8).astype(np.int64)
-    _, group = np.unique(np.array([r[0] for r in regions]), return_inverse=True)
-    symbols += np.repeat(group * 256, sizes)  # texts of different marks have nothing in common
-    symbols[bounds[1:] - 1] = (len(regions) + 1) * 256 + np.arange(len(regions))
+    symbols = np.frombuffer(b"\0".join([*(r[3] for r in regions), b""]), np.uint8).astype(np.int16) + 1
+    symbols[bounds[1:] - 1] = 0
     order, repeats = maximal_repeats(symbols, length)
     longest = np.zeros(len(symbols), np.int64)
     for size, first, last in repeats:
@@ -177,7 +204,7 @@ def _spans_batch(rows, length: int):
         yield pa.RecordBatch.from_pydict(dict(zip(("row", "start", "end"), map(pa.array, zip(*spans)))))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = BATCH_BYTES,
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = CROWD_BYTES,
                    length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
@@ -199,7 +226,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
 
     texts.select(text, "_row").mapInArrow(mark, "mark long, hash long, start long, end long, again boolean, row long").write.parquet(f"{stage}/stretches")
     pieces = spark.read.parquet(f"{stage}/stretches")
-    kinds = pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one"))
+    pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one")).write.parquet(
+        f"{stage}/kinds")
+    kinds = spark.read.parquet(f"{stage}/kinds")
     copied = kinds.where("n > 1").select("mark", "hash")
     whole = pieces.join(copied, ["mark", "hash"]).select("row", "start", "end")
     several = kinds.groupBy("mark").agg(
@@ -236,8 +265,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
     order = Window.partitionBy("row").orderBy("start")
     counted = counted.withColumn("first", F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")).withColumn(
         "span", F.sum("first").over(order)).groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
-    spans = whole.unionByName(partial).unionByName(counted).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = texts.join(spans, texts["_row"] == spans["row"], "left").drop("row", "_row")
+    spans = whole.unionByName(partial).unionByName(counted).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    joined = texts.join(spans, "_row", "left").drop("_row")
     kept = [f for f in docs.schema.fields if f.name not in ("kept", "n_removed", "n_spans")]
     schema = T.StructType(kept + [T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
                                   T.StructField("n_spans", T.LongType())])
