@@ -9,14 +9,16 @@ and reports each repeat that more than one character precedes (a maximal one)
 with all its occurrences.
 
 A passage that very many texts share leaves as many different stretches at its
-edges, all of one mark.  The same
-holds for long texts that repeat one word or line.  Such a crowded mark is not gathered in one task: the
-hashes of its 400-byte strings are counted instead, which Spark does in parts.
+edges, all of one mark.  Such a crowded mark is not gathered in one task: its
+stretches are cut again by longer marks, which fewer of them share.  What is
+crowded even then, such as long texts that repeat one word or line, is settled by
+counting the hashes of its 400-byte strings, which Spark does in parts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ CROWD = 2000  # different stretches of a mark that one suffix array takes
 CROWD_BYTES = 1 << 20  # and their bytes
 WORD = 7  # symbols that the first sort compares
 STRINGS = 1 << 16  # string hashes in a batch
+PARTS = "mark long, row long, start long, data binary, crowded boolean"
+PART_NAMES = ["mark", "row", "start", "data", "crowded"]
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -204,14 +208,56 @@ def _spans_batch(rows, length: int):
         yield pa.RecordBatch.from_pydict(dict(zip(("row", "start", "end"), map(pa.array, zip(*spans)))))
 
 
+def _kinds(pieces: DataFrame, path: str) -> DataFrame:
+    """One row for each different stretch, with the first place where it stands."""
+    pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"),
+                                       F.min(F.struct("row", "start", "end")).alias("one")).write.parquet(path)
+    return pieces.sparkSession.read.parquet(path)
+
+
+def _copied(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Where stretches with an exact copy stand."""
+    return pieces.join(kinds.where("n > 1").select("mark", "hash"), ["mark", "hash"]).select("row", "start", "end")
+
+
+def _compared(kinds: DataFrame, crowd: int, crowd_bytes: int) -> DataFrame:
+    """The stretches whose mark has others to compare, and whether it has too many."""
+    several = kinds.groupBy("mark").agg(
+        F.count("*").alias("kinds"), F.max("again").alias("again"), F.sum(F.col("one.end") - F.col("one.start")).alias("bytes")).where("kinds > 1 or again")
+    return kinds.join(several.select("mark", ((F.col("kinds") > crowd) | (F.col("bytes") > crowd_bytes)).alias("crowded")), "mark").select(
+        "mark", "one.row", "one.start", "one.end", "crowded")
+
+
+def _partial(parts: DataFrame, length: int) -> DataFrame:
+    """What suffix arrays find in the marks that are not crowded."""
+    return dealt_by(parts.where("not crowded").select("mark", "row", "start", "data"), "mark").sortWithinPartitions(
+        "mark", "row", "start").mapInArrow(lambda batches: _scan_marks(batches, length), "row long, start long, end long")
+
+
+def _cut_again(crowded: DataFrame, length: int, mark: int, crowd: int, crowd_bytes: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Cuts stretches by a longer ``mark``: the copies among them, and what is left to compare."""
+    def stretch(batches):
+        for batch in batches:
+            for row, start, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                found = [(m, h, start + a, start + b, again, row, data[a:b]) for m, h, a, b, again in stretches(data, length, mark)]
+                yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "again", "row", "data"), map(pa.array, zip(*found)))))
+
+    crowded.select("row", "start", "data").mapInArrow(
+        stretch, "mark long, hash long, start long, end long, again boolean, row long, data binary").write.parquet(path)
+    pieces = crowded.sparkSession.read.parquet(path)
+    kinds = _kinds(pieces.drop("data"), f"{path}-kinds")
+    pieces.join(_compared(kinds, crowd, crowd_bytes).drop("end"), ["mark", "row", "start"]).select(*PART_NAMES).write.parquet(f"{path}-parts")
+    return _copied(pieces, kinds), crowded.sparkSession.read.parquet(f"{path}-parts")
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = CROWD_BYTES,
                    length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``length`` bytes covers it that also starts anywhere else,
     in the same text or another.  Null texts count as empty; shorter texts stay.
-    Marks with more than ``crowd`` different stretches are counted by string,
-    with the same result; so are those with more than ``crowd_bytes`` in them.
+    Marks with more than ``crowd`` different stretches, or ``crowd_bytes`` in
+    them, are cut again and at last counted by string, with the same result.
     """
     spark, stage = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{stage}/texts")
@@ -226,46 +272,43 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
 
     texts.select(text, "_row").mapInArrow(mark, "mark long, hash long, start long, end long, again boolean, row long").write.parquet(f"{stage}/stretches")
     pieces = spark.read.parquet(f"{stage}/stretches")
-    pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one")).write.parquet(
-        f"{stage}/kinds")
-    kinds = spark.read.parquet(f"{stage}/kinds")
-    copied = kinds.where("n > 1").select("mark", "hash")
-    whole = pieces.join(copied, ["mark", "hash"]).select("row", "start", "end")
-    several = kinds.groupBy("mark").agg(
-        F.count("*").alias("kinds"), F.max("again").alias("again"), F.sum(F.col("one.end") - F.col("one.start")).alias("bytes")).where("kinds > 1 or again").select(
-        "mark", ((F.col("kinds") > crowd) | (F.col("bytes") > crowd_bytes)).alias("crowded"))
-    wanted = kinds.join(several, "mark").groupBy("one.row").agg(F.collect_list(F.struct("mark", "one.start", "one.end", "crowded")).alias("cuts"))
+    kinds = _kinds(pieces, f"{stage}/kinds")
+    whole = _copied(pieces, kinds)
+    wanted = _compared(kinds, crowd, crowd_bytes).groupBy("row").agg(F.collect_list(F.struct("mark", "start", "end", "crowded")).alias("cuts"))
 
     def cut(batches):
-        def part(mark, row, start, data, string):
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((mark, row, start, data, string), (
-                pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))], names=["mark", "row", "start", "data", "string"])
-
         for batch in batches:
             for value, row, cuts in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 data = value.encode()
-                if out := [(c["mark"], row, c["start"], data[c["start"]:c["end"]], None) for c in cuts if not c["crowded"]]:
-                    yield part(*zip(*out))
-                for c in cuts:
-                    hashes = string_hashes(data[c["start"]:c["end"]], length).view(np.int64) if c["crowded"] else ()
-                    for at in range(0, len(hashes), STRINGS):
-                        some = hashes[at:at + STRINGS]
-                        yield part(np.full(len(some), c["mark"]), np.full(len(some), row), c["start"] + at + np.arange(len(some)),
-                                   [None] * len(some), some)
-
-    texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
-        cut, "mark long, row long, start long, data binary, string long").write.parquet(f"{stage}/parts")
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([c["mark"] for c in cuts]), pa.array([row] * len(cuts)), pa.array([c["start"] for c in cuts]),
+                    pa.array([data[c["start"]:c["end"]] for c in cuts], pa.binary()), pa.array([c["crowded"] for c in cuts])], names=PART_NAMES)
+
+    texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(cut, PARTS).write.parquet(f"{stage}/parts")
     parts = spark.read.parquet(f"{stage}/parts")
-    partial = dealt_by(parts.where("string is null").select("mark", "row", "start", "data"), "mark").sortWithinPartitions(
-        "mark", "row", "start").mapInArrow(lambda batches: _scan_marks(batches, length), "row long, start long, end long")
-    strings = parts.where("string is not null").select("mark", "string", "row", "start")
-    again = strings.groupBy("mark", "string").count().where("count > 1").select("mark", "string")
-    counted = strings.join(again, ["mark", "string"]).select("row", "start", (F.col("start") + length).alias("end"))
+    spans = [whole, _partial(parts, length)]
+    for longer in (length * 3 // 4, length * 15 // 16):
+        if parts.where("crowded").isEmpty():
+            break
+        some, parts = _cut_again(parts.where("crowded"), length, longer, crowd, crowd_bytes, f"{stage}/marks-{longer}")
+        spans += [some, _partial(parts, length)]
+
+    def count(batches):
+        for batch in batches:
+            for row, start, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                hashes = string_hashes(data, length).view(np.int64)
+                for at in range(0, len(hashes), STRINGS):
+                    some = hashes[at:at + STRINGS]
+                    yield pa.RecordBatch.from_pydict({"string": some, "row": np.full(len(some), row), "start": start + at + np.arange(len(some))})
+
+    strings = parts.where("crowded").select("row", "start", "data").mapInArrow(count, "string long, row long, start long")
+    again = strings.groupBy("string").count().where("count > 1").select("string")
+    counted = strings.join(again, "string").select("row", "start", (F.col("start") + length).alias("end"))
     # Neighbouring strings become one span, as a long text may have millions.
     order = Window.partitionBy("row").orderBy("start")
     counted = counted.withColumn("first", F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")).withColumn(
         "span", F.sum("first").over(order)).groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
-    spans = whole.unionByName(partial).unionByName(counted).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = reduce(DataFrame.unionByName, [*spans, counted]).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = texts.join(spans, "_row", "left").drop("_row")
     kept = [f for f in docs.schema.fields if f.name not in ("kept", "n_removed", "n_spans")]
     schema = T.StructType(kept + [T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
