@@ -48,6 +48,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("locations", T.ArrayType(T.StringType())),
         T.StructField("devices", T.ArrayType(T.StringType())),
     ]),
+    "history_updates": T.StructType([
+        T.StructField("update_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("locations", T.ArrayType(T.StringType())),
+        T.StructField("devices", T.ArrayType(T.StringType())),
+        T.StructField("login_seq", T.LongType()),
+    ]),
+    "feed_deliveries": T.StructType([
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("delivered_ts", T.TimestampType()),
+        T.StructField("trade_seq", T.LongType()),
+        T.StructField("price_seq", T.LongType()),
+        T.StructField("snapshot_id", T.LongType()),
+    ]),
     "invoices": T.StructType([
         T.StructField("organization_id", T.StringType()),
         T.StructField("id", T.StringType()),

@@ -39,7 +39,7 @@ _VALUE_KEY = "is_null boolean, value string"
 _SEEN = "seen boolean"
 
 
-def _label(known_location: bool, known_device: bool) -> str:
+def alert_label(known_location: bool, known_device: bool) -> str:
     # Same labels as the batch jobs (a known location with a new device reads
     # UNKNOWN_LOCATION).
     if known_location and known_device:
@@ -80,7 +80,7 @@ class KnownValues(StatefulProcessor):
             if not known_dev:
                 self.devices.updateValue(dev, (True,))
             if not (known_loc and known_dev):
-                out.append((r.transaction_id, r.user_id, _label(known_loc, known_dev),
+                out.append((r.transaction_id, r.user_id, alert_label(known_loc, known_dev),
                             r.event_ts, known_loc, known_dev))
         yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["trades", "prices", "phase_events", "logins", "login_history", "invoices",
-          "rate_snapshots", "vehicle_events", "vehicle_telemetry", "messages", "sentences"]
+          "rate_snapshots", "vehicle_events", "vehicle_telemetry", "messages", "sentences",
+          "history_updates", "feed_deliveries"]
 
 
 def data_dir(sf: str) -> str:
