@@ -19,10 +19,22 @@ from eventide.session import run_dir
 PASSAGE_BYTES = 230  # 99 of 100 passages of 51 words are at least that long
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with private names for all columns but id and text, so that no
+    result of an operator takes the place of one."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def _put_back(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, under their own names."""
+    return df.select(*[F.col(c if c in ("doc_id", "text") else f"_own_{c}").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose probability of any abuse is below one half."""
+    """Documents whose probability of any abuse is below one half; null and
+    empty texts stay."""
     chain = toxicity.learned_chain(spark, tables_dir)
-    return toxicity.score_toxicity(docs, chain).where("toxic_any < 0.5").select(docs.columns)
+    return _put_back(toxicity.score_toxicity(_set_aside(docs), chain).where("toxic_any < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,10 +47,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages that occur more than once.  A character that
     a cut splits goes too."""
-    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
+    left = repeats.remove_repeats(_set_aside(docs), length=PASSAGE_BYTES)
     text = F.when(F.col("n_removed") > 0, _readable("kept")).otherwise(F.col("text"))
-    return left.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    return _put_back(left.withColumn("text", text).withColumn(
+        "_own_n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("_own_n_chars"))), docs)
 
 
 def _readable(column: str):
@@ -47,13 +59,13 @@ def _readable(column: str):
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a benchmark passage."""
+    """Documents without a benchmark passage; null and empty texts stay."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return decontaminate.find_passages(docs, benchmark).where(F.size("hit_words") == 0).select(docs.columns)
+    return _put_back(decontaminate.find_passages(_set_aside(docs), benchmark).where(F.size("hit_words") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their token ids."""
+    """Documents with their token ids in ``tokens``; null and empty texts have none."""
     return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
