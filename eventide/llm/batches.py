@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -49,6 +50,22 @@ def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(partitions, *keys)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again.
+
+    The shuffle files of the write are deleted with its end, not when the driver
+    next collects its garbage: a job of many steps would fill the disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:
     """The texts of a slice as strings with 32-bit offsets; nulls are empty."""
     return pc.fill_null(batch.column(column), "").cast(pa.string())

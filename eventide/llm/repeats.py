@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import dealt_by, read_documents, sized_slices
+from eventide.llm.batches import dealt_by, read_documents, sized_slices, stored
 from eventide.session import run_dir
 
 LENGTH = 400
@@ -210,9 +210,8 @@ def _spans_batch(rows, length: int):
 
 def _kinds(pieces: DataFrame, path: str) -> DataFrame:
     """One row for each different stretch, with the first place where it stands."""
-    pieces.groupBy("mark", "hash").agg(F.count("*").alias("n"), F.max("again").alias("again"),
-                                       F.min(F.struct("row", "start", "end")).alias("one")).write.parquet(path)
-    return pieces.sparkSession.read.parquet(path)
+    return stored(pieces.groupBy("mark", "hash").agg(
+        F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("one")), path)
 
 
 def _copied(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -242,12 +241,11 @@ def _cut_again(crowded: DataFrame, length: int, mark: int, crowd: int, crowd_byt
                 found = [(m, h, start + a, start + b, again, row, data[a:b]) for m, h, a, b, again in stretches(data, length, mark)]
                 yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "again", "row", "data"), map(pa.array, zip(*found)))))
 
-    crowded.select("row", "start", "data").mapInArrow(
-        stretch, "mark long, hash long, start long, end long, again boolean, row long, data binary").write.parquet(path)
-    pieces = crowded.sparkSession.read.parquet(path)
+    pieces = stored(crowded.select("row", "start", "data").mapInArrow(
+        stretch, "mark long, hash long, start long, end long, again boolean, row long, data binary"), path)
     kinds = _kinds(pieces.drop("data"), f"{path}-kinds")
-    pieces.join(_compared(kinds, crowd, crowd_bytes).drop("end"), ["mark", "row", "start"]).select(*PART_NAMES).write.parquet(f"{path}-parts")
-    return _copied(pieces, kinds), crowded.sparkSession.read.parquet(f"{path}-parts")
+    left = pieces.join(_compared(kinds, crowd, crowd_bytes).drop("end"), ["mark", "row", "start"]).select(*PART_NAMES)
+    return _copied(pieces, kinds), stored(left, f"{path}-parts")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = CROWD_BYTES,
@@ -259,9 +257,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
     Marks with more than ``crowd`` different stretches, or ``crowd_bytes`` in
     them, are cut again and at last counted by string, with the same result.
     """
-    spark, stage = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{stage}/texts")
-    texts = spark.read.parquet(f"{stage}/texts")
+    stage = run_dir(docs.sparkSession, "repeats")
+    texts = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{stage}/texts")
 
     def mark(batches):
         for batch in sized_slices(batches, text):
@@ -270,8 +267,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
             if found:
                 yield pa.RecordBatch.from_pydict(dict(zip(("mark", "hash", "start", "end", "again", "row"), map(pa.array, zip(*found)))))
 
-    texts.select(text, "_row").mapInArrow(mark, "mark long, hash long, start long, end long, again boolean, row long").write.parquet(f"{stage}/stretches")
-    pieces = spark.read.parquet(f"{stage}/stretches")
+    pieces = stored(texts.select(text, "_row").mapInArrow(
+        mark, "mark long, hash long, start long, end long, again boolean, row long"), f"{stage}/stretches")
     kinds = _kinds(pieces, f"{stage}/kinds")
     whole = _copied(pieces, kinds)
     wanted = _compared(kinds, crowd, crowd_bytes).groupBy("row").agg(F.collect_list(F.struct("mark", "start", "end", "crowded")).alias("cuts"))
@@ -284,8 +281,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
                     pa.array([c["mark"] for c in cuts]), pa.array([row] * len(cuts)), pa.array([c["start"] for c in cuts]),
                     pa.array([data[c["start"]:c["end"]] for c in cuts], pa.binary()), pa.array([c["crowded"] for c in cuts])], names=PART_NAMES)
 
-    texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(cut, PARTS).write.parquet(f"{stage}/parts")
-    parts = spark.read.parquet(f"{stage}/parts")
+    parts = stored(texts.select(F.col("_row").alias("row"), text).join(wanted, "row").select(text, "row", "cuts").mapInArrow(
+        cut, PARTS), f"{stage}/parts")
     spans = [whole, _partial(parts, length)]
     for longer in (length * 3 // 4, length * 15 // 16):
         if parts.where("crowded").isEmpty():
