@@ -7,6 +7,8 @@ the sketch keeps a list of hashed values, so small groups come out exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,17 @@ def distinct_estimate(col: str, lg_k: int = DEFAULT_LG_K) -> Column:
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))).cast("long")
 
 
-def heavy_hitters(counts: DataFrame, count_col: str, min_share: float) -> DataFrame:
-    """Rows whose count is at least ``min_share`` of the total count.
+def heavy_hitters(df: DataFrame, item: str, min_share: float, max_error: float) -> DataFrame:
+    """Values of ``item`` that make up at least ``min_share`` of all rows, with an
+    estimated ``count``.
 
-    The total is a scalar subquery evaluated once on the cluster.
+    Each task keeps a frequent-items sketch of a fixed size, and the sketches are
+    merged, so memory does not grow with the number of different values.  A count
+    is never too low, and too high by ``max_error`` of all rows at most.  Values
+    below ``min_share - max_error`` are never reported.
     """
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.where(F.col(count_col) >= total * F.lit(min_share))
+    # The sketch errs by 3.5 / size of all rows at most.
+    size, most = math.ceil(3.5 / max_error), math.ceil(1 / (min_share - max_error))
+    found = df.agg(F.expr(f"approx_top_k(`{item}`, {most}, {max(size, most)})").alias("_top"), F.count(item).alias("_rows"))
+    return found.select("_rows", F.inline("_top")).where(F.col("count") >= F.col("_rows") * min_share).select(
+        F.col("item").alias(item), "count")

@@ -16,6 +16,7 @@ from eventide.operators.sketches import heavy_hitters
 from eventide.plans.inputs import raw
 
 HEAVY_SHARE = 0.001
+HEAVY_ERROR = 0.0001
 WALL_CLOCK_WINDOW = "10 seconds"
 
 
@@ -65,15 +66,13 @@ def report_lines(ranked: DataFrame) -> DataFrame:
 
 
 def approx_heavy_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words holding at least 0.1 % of all occurrences, with their counts.
+    """Words holding at least 0.1 % of all occurrences, with estimated counts.
 
-    Counts are combined per task before the shuffle, so a task holds one
-    counter per distinct word it saw; the reported counts are exact, which is
-    within any error bound an estimate would be held to.
+    A count may be too high by 0.01 % of all occurrences; memory is bounded
+    whatever the vocabulary.
     """
-    counts = word_counts(spark, base_dir)
-    return heavy_hitters(counts, "count", HEAVY_SHARE).select(
-        "word", F.col("count").alias("count_estimate"))
+    words = tokenize(raw(spark, base_dir, "sentences"), keep=[])
+    return heavy_hitters(words, "word", HEAVY_SHARE, HEAVY_ERROR).select("word", F.col("count").alias("count_estimate"))
 
 
 def words_per_wall_clock_window(lines: DataFrame, ingest_ts: Column | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from eventide.plans.invoices import CONVERTED_COLUMNS, convert_at_latest, rate_l
 from eventide.session import retry_mode, run_dir
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.streaming.ordered import ROCKSDB
 
 OUT_SCHEMA = ("organization_id string, id string, source_currency string, source_amount double, "
               "converted_currency string, converted_amount double, created_at timestamp, "
@@ -27,13 +28,14 @@ def convert_batch(batch: DataFrame, batch_id: int, rates_path: str, out_path: st
     spark = batch.sparkSession
     lists = spark.read.schema(SCHEMAS["rate_snapshots"]).parquet(rates_path).distinct()
     entries = rate_list_entries(lists).where(F.col("ratio").isNotNull())
-    converted = convert_at_latest(batch.distinct(), entries).select(*CONVERTED_COLUMNS)
+    converted = convert_at_latest(batch, entries).select(*CONVERTED_COLUMNS)
     path = f"{out_path}/batch_id={batch_id}"
     converted.write.mode(retry_mode(converted.sparkSession, path)).parquet(path)
 
 
 def invoice_conversion_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
     """Replays invoices and rate lists side by side; returns every converted batch."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = run_dir(spark, "invoice-conversion")
     inv = raw(spark, base_dir, "invoices").withColumn("_arrival", F.monotonically_increasing_id())
     lists = raw(spark, base_dir, "rate_snapshots")
@@ -53,7 +55,8 @@ def invoice_conversion_stream(spark: SparkSession, base_dir: str, slices: int =
     for k in range(slices):
         rate_feed.push(k)
         inv_feed.push(k)
-        q = (read_stream(spark, f"{root}/invoices", "invoices").writeStream
+        # Rows seen before are known from the state, so each is converted once.
+        q = (read_stream(spark, f"{root}/invoices", "invoices").dropDuplicates().writeStream
              .foreachBatch(lambda df, bid: convert_batch(df, bid, f"{root}/rates", f"{root}/out"))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())

@@ -63,7 +63,9 @@ def _latest(spark: SparkSession, table: str) -> DataFrame | None:
     """Every bucket's rows from its newest version, or None before the first."""
     try:
         versions = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = versions.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
     return versions.join(F.broadcast(newest), [BUCKET, VERSION])

@@ -4,7 +4,10 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import data_dir, duck
+from eventide.operators.sketches import heavy_hitters
 from eventide.plans import logins, stocks, words
 
 
@@ -91,6 +94,18 @@ def test_heavy_words_bounds(spark):
         assert counts[w] <= est <= counts[w] + 0.0001 * total
 
 
+def test_heavy_hitters_among_many_values(spark):
+    # Made-up words: 300,000 that occur once, and four whose shares lie around one percent.
+    frequent = {"a": 40_000, "b": 4_500, "c": 3_200, "d": 1_500}
+    rows = spark.range(300_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    for word, n in frequent.items():
+        rows = rows.unionByName(spark.range(n).select(F.lit(word).alias("word")))
+    total = 300_000 + sum(frequent.values())
+    got = {r.word: r["count"] for r in heavy_hitters(rows.repartition(8), "word", 0.01, 0.001).collect()}
+    assert {"a", "b"} <= set(got) <= {"a", "b", "c"}
+    assert all(frequent[w] <= n <= frequent[w] + 0.001 * total for w, n in got.items())
+
+
 def test_processing_time_window_counts_every_word(spark):
     base = data_dir("sf0.001")
     total = words.word_counts(spark, base).agg({"count": "sum"}).first()[0]
