@@ -7,7 +7,7 @@ login; they never expire.  Batch jobs judge logins in event-time order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_time
@@ -68,6 +68,19 @@ def alert_summary_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
                   F.count_distinct("user_id").alias("users")))
 
 
+def login_alert_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well alerts catch fraud: per determination, the logins, those that were
+    reviewed, those found to be fraud, and their share of all fraud."""
+    outcomes = raw(spark, base_dir, "login_outcomes")
+    counts = (login_determination(spark, base_dir).join(outcomes, "transaction_id", "left")
+              .groupBy("determination")
+              .agg(F.count(F.lit(1)).alias("logins"), F.count("fraud").alias("reviewed"),
+                   F.count_if(F.coalesce("fraud", F.lit(False))).alias("frauds")))
+    # One row per determination, so this window is over four rows at most.
+    return counts.withColumn("fraud_rate", F.try_divide("frauds", "reviewed")).withColumn(
+        "fraud_share", F.try_divide("frauds", F.sum("frauds").over(Window.partitionBy())))
+
+
 def _value_sets(rows: DataFrame) -> DataFrame:
     """(user_id, kind, value) rows -> one row per user with sorted sets."""
     def as_set(kind):
@@ -176,6 +189,12 @@ SELECT to_timestamp(floor(epoch_ms(event_ts) / 3600000) * 3600) AS hour_start, d
        count(*) AS alerts, count(DISTINCT user_id) AS users
 FROM d WHERE determination <> 'PASSED' GROUP BY ALL"""
 
+LOGIN_ALERT_QUALITY_SQL = _JUDGED_SQL.format(o1="event_ts") + """
+SELECT determination, count(*) AS logins, count(fraud) AS reviewed, count(*) FILTER (WHERE fraud) AS frauds,
+       count(*) FILTER (WHERE fraud) / nullif(count(fraud), 0) AS fraud_rate,
+       count(*) FILTER (WHERE fraud) / nullif(sum(count(*) FILTER (WHERE fraud)) OVER (), 0) AS fraud_share
+FROM d LEFT JOIN login_outcomes USING (transaction_id) GROUP BY determination"""
+
 BOOTSTRAP_HISTORY_SQL = """
 SELECT user_id,
   list_sort(list_distinct(list_filter(flatten(list(coalesce(locations, []))), lambda x: x IS NOT NULL))) AS locations,

@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("devices", T.ArrayType(T.StringType())),
         T.StructField("login_seq", T.LongType()),
     ]),
+    "login_outcomes": T.StructType([
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("fraud", T.BooleanType()),
+    ]),
     "feed_deliveries": T.StructType([
         T.StructField("delivery_id", T.LongType()),
         T.StructField("delivered_ts", T.TimestampType()),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["trades", "prices", "phase_events", "logins", "login_history", "invoices",
           "rate_snapshots", "vehicle_events", "vehicle_telemetry", "messages", "sentences",
-          "history_updates", "feed_deliveries"]
+          "history_updates", "feed_deliveries", "login_outcomes"]
 
 
 def data_dir(sf: str) -> str:
