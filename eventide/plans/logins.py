@@ -102,14 +102,15 @@ def bootstrap_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return _value_sets(_history_rows(raw(spark, base_dir, "login_history")))
 
 
-def login_history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rebuilt from the old history plus every login's values."""
+def login_history_compaction(spark: SparkSession, base_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """History rebuilt from the old one (by default the stored table) plus every login's values."""
+    history = raw(spark, base_dir, "login_history") if history is None else history
     logins = raw(spark, base_dir, "logins")
     seen = logins.select("user_id", F.lit("location").alias("kind"),
                          F.col("location_id").alias("value")).unionByName(
         logins.select("user_id", F.lit("device").alias("kind"),
                       F.col("device_id").alias("value")))
-    rows = _history_rows(raw(spark, base_dir, "login_history")).unionByName(seen).distinct()
+    rows = _history_rows(history).unionByName(seen).distinct()
     return _value_sets(rows)
 
 

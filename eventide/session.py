@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,9 +61,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def retry_mode(spark: SparkSession, path: str) -> str:
-    """Save mode for a write that may be a retry: ``ignore`` once an earlier one
-    finished, else ``append`` (a failed write leaves its folder without rows)."""
+def write_once(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer of ``df`` to ``path`` that does nothing once an earlier write there
+    finished (a failed one leaves its folder without rows).  A finished write
+    leaves its mark even where the cluster's own settings have it off."""
+    spark = df.sparkSession
     target = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     done = target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-    return "ignore" if done else "append"
+    return (df.write.mode("ignore" if done else "append")
+              .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"))

@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.functions.time import utc_day
-from eventide.session import retry_mode
+from eventide.session import write_once
 
 HOUR = "hour"
+# Times keep their microseconds.
+_LINES = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def hour_folder(ts: str) -> F.Column:
@@ -28,20 +30,18 @@ def _with_hour(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(HOUR, hour_folder(ts))
 
 
-def write_hourly_json(df: DataFrame, ts: str, path: str, mode: str | None = None,
-                      keep_time: bool = True) -> None:
+def write_hourly_json(df: DataFrame, ts: str, path: str, keep_time: bool = True) -> None:
     """Writes JSON lines in hourly folders; an existing export is left as it is.
 
     Without ``keep_time``, ``ts`` only names the folders and is not in the lines.
     """
     rows = _with_hour(df, ts) if keep_time else _with_hour(df, ts).drop(ts)
-    (rows.write.mode(mode or retry_mode(df.sparkSession, path)).partitionBy(HOUR)
-        .option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
+    write_once(rows, path).partitionBy(HOUR).options(encoding="UTF-8", **_LINES).json(path)
 
 
 def write_stream_hourly_json(df: DataFrame, ts: str, path: str, checkpoint: str) -> DataStreamWriter:
     return (_with_hour(df, ts).writeStream.format("json").outputMode("append")
-              .partitionBy(HOUR).option("ignoreNullFields", "false")
+              .partitionBy(HOUR).options(**_LINES)
               .option("path", path).option("checkpointLocation", checkpoint))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.inputs import raw
 from eventide.plans.invoices import CONVERTED_COLUMNS, convert_at_latest, rate_list_entries
-from eventide.session import retry_mode, run_dir
+from eventide.session import run_dir, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
 from eventide.streaming.ordered import ROCKSDB
@@ -30,7 +30,7 @@ def convert_batch(batch: DataFrame, batch_id: int, rates_path: str, out_path: st
     entries = rate_list_entries(lists).where(F.col("ratio").isNotNull())
     converted = convert_at_latest(batch, entries).select(*CONVERTED_COLUMNS)
     path = f"{out_path}/batch_id={batch_id}"
-    converted.write.mode(retry_mode(converted.sparkSession, path)).parquet(path)
+    write_once(converted, path).parquet(path)
 
 
 def invoice_conversion_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:

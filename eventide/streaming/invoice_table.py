@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from eventide.plans.invoices import INVOICE_COLUMNS, current_versions, with_status
 from eventide.plans.inputs import raw
-from eventide.session import retry_mode, run_dir
+from eventide.session import run_dir, write_once
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
 
@@ -56,7 +56,7 @@ def merge_into(table: str, batch: DataFrame, batch_id: int, buckets: int = BUCKE
                        .unionByName(incoming.select(*INVOICE_COLUMNS)))
     merged = current_versions(both).withColumn(BUCKET, id_bucket(buckets))
     path = f"{table}/{VERSION}={batch_id}"
-    merged.write.mode(retry_mode(merged.sparkSession, path)).partitionBy(BUCKET).parquet(path)
+    write_once(merged, path).partitionBy(BUCKET).parquet(path)
 
 
 def _latest(spark: SparkSession, table: str) -> DataFrame | None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.inputs import raw
 from eventide.plans.words import words_per_wall_clock_window
-from eventide.session import retry_mode, run_dir
+from eventide.session import run_dir, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
 
@@ -24,7 +24,7 @@ COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, count
 def write_batch_counts(lines: DataFrame, batch_id: int, out: str) -> None:
     counts = words_per_wall_clock_window(lines, F.current_timestamp())
     path = f"{out}/batch_id={batch_id}"
-    counts.write.mode(retry_mode(counts.sparkSession, path)).parquet(path)
+    write_once(counts, path).parquet(path)
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
