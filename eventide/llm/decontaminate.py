@@ -11,19 +11,23 @@ item does not shorten the jumps for the others.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import append_columns, read_documents
+from eventide.llm.batches import append_columns, read_documents, stored
+from eventide.session import run_dir
 
 WINDOW = 10
-# Benchmarks are searched in blocks of so many bytes of text, so what every
-# executor holds is bounded however many items there are.
-BLOCK_BYTES = 8 << 20
+# Benchmarks are searched in blocks of about so many bytes of text, one at a time,
+# so what the driver and each task hold does not grow with the number of items.
+BLOCK_BYTES = 1 << 20
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
 
@@ -95,38 +99,67 @@ class Passages:
         return len(words), sorted(hit), sorted(items)
 
 
-def benchmark_blocks(benchmark: DataFrame, item: str, text: str) -> list[list[tuple]]:
-    """The items in blocks of bounded size; each is fetched on its own."""
+def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Iterator[list[tuple]]:
+    """The items in blocks of about ``block_bytes``, each fetched when its turn comes."""
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    return [[tuple(r) for r in rows.where(part == b).collect()] for b in range(blocks)]
-
-
-def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-                  item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``hit_words`` (numbers of the words inside a
-    benchmark passage) and ``items`` (whose passages occur, sorted as strings).
-    Null and empty texts have no words; items without words match nothing."""
+    blocks = 1 + size // block_bytes
+    if blocks > 1:
+        folder = run_dir(benchmark.sparkSession, "benchmark-blocks")
+        numbered = rows.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+        numbered.repartition("block").write.partitionBy("block").parquet(folder)
+        rows = benchmark.sparkSession.read.parquet(folder)
+    for block in range(blocks):
+        part = rows.where(F.col("block") == block) if blocks > 1 else rows
+        yield [tuple(r) for r in part.select("item", "text").collect()]
+
+
+def _search(docs: DataFrame, text: str, passages: Broadcast) -> DataFrame:
     added = T.StructType([T.StructField("n_words", T.LongType()),
                           T.StructField("hit_words", T.ArrayType(T.LongType())),
                           T.StructField("items", T.ArrayType(T.StringType()))])
-    sc = docs.sparkSession.sparkContext
-    shared = [sc.broadcast(Passages(block)) for block in benchmark_blocks(benchmark, item, item_text)]
 
     def search(texts: pa.Array) -> dict:
-        out = {"n_words": [], "hit_words": [], "items": []}
-        for value in texts.to_pylist():
-            found = [s.value.hits(value) for s in shared]
-            out["n_words"].append(found[0][0])
-            out["hit_words"].append(sorted({w for f in found for w in f[1]}))
-            out["items"].append(sorted({i for f in found for i in f[2]}))
-        return out
+        found = [passages.value.hits(value) for value in texts.to_pylist()]
+        return {name: [f[i] for f in found] for i, name in enumerate(added.fieldNames())}
 
     return append_columns(docs, text, added, search)
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                  item_text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with ``n_words``, ``hit_words`` (numbers of the words inside a
+    benchmark passage) and ``items`` (whose passages occur, sorted as strings).
+    Null and empty texts have no words; items without words match nothing.
+
+    A benchmark of several blocks takes one pass over the texts for each.  The
+    first pass is stored with all rows, the others only with their hits, which
+    are then merged by row.
+    """
+    spark = docs.sparkSession
+    blocks = (spark.sparkContext.broadcast(Passages(b)) for b in benchmark_blocks(benchmark, item, item_text, block_bytes))
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _search(docs, text, first)
+    folder, row = run_dir(spark, "benchmark-passages"), "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    found = stored(_search(docs.withColumn(row, F.monotonically_increasing_id()), text, first), f"{folder}/first")
+    first.destroy()
+    texts = found.select(row, text)
+    for number, block in enumerate(chain([second], blocks)):
+        hits = _search(texts.withColumnsRenamed({text: "text", row: "row"}), "text", block)
+        hits.where(F.size("hit_words") > 0).select("row", "hit_words", "items").write.parquet(f"{folder}/more/block={number}")
+        block.destroy()
+    # A text has at most one row in each block, so these groups stay small.
+    more = spark.read.schema("row long, hit_words array<long>, items array<string>").parquet(f"{folder}/more").groupBy("row").agg(
+        F.flatten(F.collect_list("hit_words")).alias("_hits"), F.flatten(F.collect_list("items")).alias("_found"))
+    merged = lambda old, new: F.array_sort(F.array_union(found[old], F.coalesce(more[new], F.array().cast(found.schema[old].dataType))))
+    both = {"hit_words": merged("hit_words", "_hits"), "items": merged("items", "_found")}
+    return found.join(more, found[row] == more["row"], "left").select(
+        *[both[c].alias(c) if c in both else found[c] for c in found.columns if c != row])
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the number of its words inside benchmark passages,
     and the number and a digest of the items that they come from."""
