@@ -5,11 +5,14 @@ multinomial logistic regression.  It is trained with follow-the-regularised-
 leader updates under an elastic-net penalty, so most weights are zero, and a
 temperature fitted on texts that the training left out calibrates its scores.
 Document frequencies come from every document that may be learned from; the
-weights are fitted on a sample of at most ``TRAIN_ROWS`` documents.
+weights are fitted on a sample of at most ``TRAIN_ROWS`` documents, shared evenly
+among the languages.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm.batches import append_columns, read_documents, sized_slices, texts_of
-from eventide.llm.samples import may_learn_from, sampled_texts
+from eventide.llm.samples import evenly_sampled_texts, may_learn_from
 
 BITS = 16
 TRAIN_ROWS = 3000
@@ -68,7 +71,7 @@ class LanguageModel:
 
 def train(rows: list[tuple[str, str]], frequencies: np.ndarray, texts: int, epochs: int = 3,
           alpha: float = 0.5, l1: float = 1e-3, l2: float = 1e-3) -> LanguageModel:
-    """FTRL-proximal over ``(text, language)`` rows; each fifth row calibrates."""
+    """FTRL-proximal over ``(text, language)`` rows; each fifth row of a language calibrates."""
     languages = sorted({lang for _, lang in rows})
     if not languages:
         return LanguageModel([], np.zeros((1, 0)), np.zeros(0), 1.0)
@@ -80,11 +83,13 @@ def train(rows: list[tuple[str, str]], frequencies: np.ndarray, texts: int, epoc
         small = np.abs(z[at]) <= l1
         return np.where(small, 0, -(z[at] - np.sign(z[at]) * l1) / ((1 + np.sqrt(n[at])) / alpha + l2))
 
-    examples = []
+    fit, held, seen = [], [], Counter()
     for text, lang in rows:
         at, count = np.unique(ngrams(text), return_counts=True)
-        examples.append((np.append(at, size - 1), np.append(SCALE * count / count.sum() * idf[at], 1.0), languages.index(lang)))
-    fit, held = [e for i, e in enumerate(examples) if i % 5 or len(examples) < 10], examples[::5]
+        seen[lang] += 1
+        (fit if seen[lang] % 5 else held).append(
+            (np.append(at, size - 1), np.append(SCALE * count / count.sum() * idf[at], 1.0), languages.index(lang)))
+    held = held or fit
     for _ in range(epochs):
         for at, x, y in fit:
             w = weights(at)
@@ -108,7 +113,7 @@ def fit_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Languag
     """Learns from ``text`` and non-null ``lang`` of ``docs``."""
     known = docs.where("lang is not null and text is not null")
     frequencies, texts = document_frequencies(known)
-    rows = sampled_texts(known, known.select("doc_id", "lang"), train_rows).select("text", "lang").collect()
+    rows = evenly_sampled_texts(known, known.select("doc_id", "lang"), "lang", train_rows).select("text", "lang").collect()
     return train([tuple(r) for r in rows], frequencies, texts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,16 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     The chosen labels are the small side of the join, so no text moves."""
     chosen = labels.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def evenly_sampled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, each: int = 1000) -> DataFrame:
+    """As ``sampled_texts``, with the rows shared evenly among the values of
+    ``label``, so that rare ones have examples too; ``each`` bounds one value's share.
+
+    Spark applies a limit of up to 1,000 rows a group before it shuffles, so a
+    frequent value never gathers in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = labels.dropDuplicates(["doc_id"]).withColumn("_place", place).where(F.col("_place") <= each)
+    chosen = chosen.orderBy("_place", F.xxhash64("doc_id"), "doc_id").limit(rows).drop("_place")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
