@@ -73,6 +73,7 @@ CONTEXTS = [
     (1, 0.8, r"licen[sc]e: *(?:{})"),
     (0, 0.6, r"(?:{})"),
 ]
+HIGHEST = max(priority for priority, *_ in CONTEXTS)
 
 # Label, keyword and typical words of file headers, licence bodies and addresses.
 SENTENCES = [
@@ -153,10 +154,32 @@ def _detections(text: Column, keywords: Column) -> Column:
 
 
 def _standing(found: Column) -> Column:
-    """Detections that no other contains at the same or a higher priority."""
-    return F.filter(found, lambda d: ~F.exists(found, lambda e: (
-        (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & (e["priority"] >= d["priority"])
-        & ((e["end"] - e["start"] > d["end"] - d["start"]) | (e["priority"] > d["priority"])))))
+    """Labels and best score of the detections that no other contains at the
+    same or a higher priority.
+
+    Sorted by start, longest and most important first, a detection comes after
+    all that contain it.  So one sweep is enough: ``reach`` holds, for each
+    priority, how far the detections of that priority or a higher one have reached.
+    """
+    span = lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("rank"))
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(span(d).alias("span"), d["label"].alias("label"), d["score"].alias("score"))))
+    start = F.struct(F.array_repeat(F.lit(-1), HIGHEST + 1).alias("reach"), F.lit(None).cast("struct<start:int,back:int,rank:int>").alias("last"),
+                     F.lit(False).alias("stands"), F.array().cast("array<string>").alias("label"), F.lit(0.0).alias("score"))
+
+    def judge(acc: Column, d: Column) -> Column:
+        # Detections of the same span and priority share a verdict.
+        stands = F.when(acc["last"] == d["span"], acc["stands"]).otherwise(
+            F.get(acc["reach"], -d["span"]["rank"]) < -d["span"]["back"])
+        return F.struct(acc.alias("acc"), d.alias("d"), stands.alias("stands"))
+
+    def step(acc: Column, d: Column) -> Column:
+        return _bind(judge(acc, d), lambda x: F.struct(
+            F.transform(x["acc"]["reach"], lambda r, i: F.when(i <= -x["d"]["span"]["rank"], F.greatest(r, -x["d"]["span"]["back"])).otherwise(r)).alias("reach"),
+            x["d"]["span"].alias("last"), x["stands"].alias("stands"),
+            F.when(x["stands"], F.array_union(x["acc"]["label"], F.array(x["d"]["label"]))).otherwise(x["acc"]["label"]).alias("label"),
+            F.when(x["stands"], F.greatest(x["acc"]["score"], x["d"]["score"])).otherwise(x["acc"]["score"]).alias("score")))
+
+    return F.aggregate(ordered, start, step, lambda acc: F.struct(acc["label"].alias("label"), acc["score"].alias("score")))
 
 
 def _bind(value: Column, function) -> Column:
@@ -193,7 +216,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
                                               - words(F.element_at(hits, -1))))
               .withColumn("_base", F.array_sort(F.array_distinct(F.array_compact(base)))).withColumn("_found", found))
     every = F.array_sort(F.array_distinct(F.concat("_base", F.coalesce(F.col("_found")["label"], F.array().cast("array<string>")))))
-    score = F.greatest(F.coalesce(F.array_max(F.col("_found")["score"]), F.lit(0.0)), F.when(F.size("_base") > 0, 0.5).otherwise(0.0))
+    score = F.greatest(F.coalesce(F.col("_found")["score"], F.lit(0.0)), F.when(F.size("_base") > 0, 0.5).otherwise(0.0))
     return (marked.withColumn("base_labels", F.array_join("_base", ",")).withColumn("labels", F.array_join(every, ","))
             .withColumn("score", score).drop("_gate", "_pieces", "_base", "_found"))
 
