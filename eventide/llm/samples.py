@@ -22,10 +22,14 @@ def evenly_sampled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: i
     """As ``sampled_texts``, with the rows shared evenly among the values of
     ``label``, so that rare ones have examples too; ``each`` bounds one value's share.
 
-    Spark applies a limit of up to 1,000 rows a group before it shuffles, so a
-    frequent value never gathers in one task.
+    A frequent value is thinned by a hash of the id first, to between two and four
+    times its share, so ranking its rows takes one small task whatever their number.
     """
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.dropDuplicates(["doc_id"]).withColumn("_place", place).where(F.col("_place") <= each)
-    chosen = chosen.orderBy("_place", F.xxhash64("doc_id"), "doc_id").limit(rows).drop("_place")
+    order = F.xxhash64("doc_id")
+    sizes = labels.groupBy(F.col(label).alias("_value")).agg(F.floor(F.count(F.lit(1)) / (2 * each)).alias("_parts"))
+    few = labels.join(sizes, F.col(label) == F.col("_value")).where(
+        F.pmod(F.xxhash64("doc_id", F.lit("thinned")), F.greatest("_parts", F.lit(1))) == 0).select(*labels.columns)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(order, "doc_id"))
+    chosen = few.dropDuplicates(["doc_id"]).withColumn("_place", place).where(F.col("_place") <= each)
+    chosen = chosen.orderBy("_place", order, "doc_id").limit(rows).drop("_place")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -112,3 +112,9 @@ def test_rare_languages_have_examples(spark):
     odd = spark.createDataFrame([(i, t, "own") for i, t in enumerate(["die Katze und der Hund", *ODD])], "doc_id long, text string, score string")
     found = {r.doc_id: r.lang_pred for r in language.identify_language(odd, model).collect()}
     assert found[0] == "de" and [found[i] for i in range(1, 5)] == ["und"] * 4
+
+
+def test_frequent_languages_are_thinned_before_they_are_ranked(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'text' as text", "if(id % 1000 = 7, 'de', 'en') as lang")
+    chosen = samples.evenly_sampled_texts(docs, docs.select("doc_id", "lang"), "lang", 200, each=100).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in chosen} == {"en": 100, "de": 5}
