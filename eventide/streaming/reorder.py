@@ -1,28 +1,25 @@
 """Releasing phase events in event-time order as the watermark passes them.
 
-A ``transformWithStateInPandas`` processor in event-time mode buffers each
-intersection's events in a map state keyed by event time (a later arrival at
-the same instant replaces the earlier one, by ``seq``) and registers a timer
-per instant.  When the watermark passes an instant its event is released with
-the intersection's next position.  Unlike the batch ordering, a stream
-cannot wait for events behind the watermark: Spark drops those on arrival.
+An aggregate that Spark keeps in its state holds the latest arrival (by ``seq``)
+of each intersection and instant until the watermark passes that instant.  Every
+micro-batch of released events is therefore newer than the one before, and only
+each intersection's last position passes on to it.  Unlike the batch ordering, a
+stream cannot wait for events behind the watermark: Spark drops those on arrival.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+from eventide.functions.time import bucket_of
+from eventide.operators.sequential import running_aggregate, time_bucket_seconds
 from eventide.plans.inputs import raw
-from eventide.session import run_dir
+from eventide.session import run_dir, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.streaming.ordered import ROCKSDB, append_new
 
 RELEASED_SCHEMA = T.StructType([
     T.StructField("intersection_id", T.StringType()),
@@ -32,54 +29,37 @@ RELEASED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("position", T.LongType()),
 ])
+KEPT_SCHEMA = T.StructType(RELEASED_SCHEMA.fields[:-1])
 END_INTERSECTION = "\u0000end-of-replay"
 
 
-class ReorderBuffer(StatefulProcessor):
-    """Per intersection: buffered events by instant, and the next position."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.buffer = handle.getMapState("buffer", "ts_ms long", "event_id string, phase int, seq long")
-        self.released = handle.getValueState("released", "count long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        for r in batch.itertuples(index=False):
-            ts_ms = int(pd.Timestamp(r.event_ts).value // 1_000_000)
-            held = self.buffer.getValue((ts_ms,)) if self.buffer.containsKey((ts_ms,)) else None
-            if held is None:
-                self.handle.registerTimer(ts_ms)
-            if held is None or int(r.seq) >= int(held[2]):
-                self.buffer.updateValue((ts_ms,), (r.event_id, int(r.phase), int(r.seq)))
-        yield pd.DataFrame([], columns=RELEASED_SCHEMA.fieldNames())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        ts_ms = expiredTimerInfo.getExpiryTimeInMs()
-        out = []
-        if self.buffer.containsKey((ts_ms,)):
-            event_id, phase, seq = self.buffer.getValue((ts_ms,))
-            n = (self.released.get()[0] if self.released.exists() else 0) + 1
-            self.released.update((n,))
-            self.buffer.removeKey((ts_ms,))
-            out.append((key[0], event_id, pd.Timestamp(ts_ms, unit="ms", tz="UTC"), phase, seq, n))
-        yield pd.DataFrame(out, columns=RELEASED_SCHEMA.fieldNames())
-
-    def close(self) -> None:
-        pass
-
-
 def reorder_stream(events: DataFrame, disorder: str = "10 minutes") -> DataFrame:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (events.withWatermark("event_ts", disorder).groupBy("intersection_id")
-                  .transformWithStateInPandas(ReorderBuffer(), RELEASED_SCHEMA, "Append",
-                                              "EventTime"))
+    """One event per intersection and instant, once the watermark has passed it."""
+    return (events.withWatermark("event_ts", disorder).groupBy("intersection_id", "event_ts")
+                  .agg(F.max(F.struct("seq", "event_id", "phase")).alias("e"))
+                  .select("intersection_id", "e.event_id", "event_ts", "e.phase", "e.seq"))
+
+
+def number_batch(batch: DataFrame, number: int, path: str) -> None:
+    """Writes released events with their positions, which go on from the last micro-batch."""
+    session = batch.sparkSession
+    bucket = bucket_of("event_ts", time_bucket_seconds(batch, "event_ts"))
+    placed = running_aggregate(batch, ["intersection_id"], ["event_ts"], bucket, sums={"position": F.lit(1)})
+    lasts = session.createDataFrame([], "intersection_id string, last long")
+    if number:
+        lasts = session.read.schema(lasts.schema).parquet(f"{path}/last/{number - 1}")
+    placed = placed.join(lasts, "intersection_id", "left").withColumn(
+        "position", F.col("position") + F.coalesce("last", F.lit(0)))
+    released = f"{path}/released/batch={number}"
+    write_once(placed.select(*RELEASED_SCHEMA.fieldNames()), released).parquet(released)
+    reached = session.read.schema(RELEASED_SCHEMA).parquet(released).select("intersection_id", F.col("position").alias("last"))
+    lasts = reached.unionByName(lasts).groupBy("intersection_id").agg(F.max("last").alias("last"))
+    write_once(lasts, f"{path}/last/{number}").parquet(f"{path}/last/{number}")
 
 
 def event_time_reorder_stream(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Replays phase events in arrival order; returns the released sequence."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = run_dir(spark, "reorder")
     ev = raw(spark, base_dir, "phase_events")
     lo, hi = ev.agg(F.min("seq"), F.max("seq")).first()
@@ -88,10 +68,10 @@ def event_time_reorder_stream(spark: SparkSession, base_dir: str, batches: int =
     feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["phase_events"].fieldNames())
 
     def step():
-        (reorder_stream(read_stream(spark, f"{root}/source", "phase_events"))
-            .writeStream.format("parquet").outputMode("append")
-            .option("path", f"{root}/released").option("checkpointLocation", f"{root}/checkpoint")
-            .trigger(availableNow=True).start().awaitTermination())
+        append_new(reorder_stream(read_stream(spark, f"{root}/source", "phase_events")), f"{root}/kept", f"{root}/checkpoint")
+        kept = spark.readStream.schema(KEPT_SCHEMA).parquet(f"{root}/kept")
+        (kept.writeStream.foreachBatch(lambda batch, number: number_batch(batch, number, root))
+             .option("checkpointLocation", f"{root}/numbering").trigger(availableNow=True).start().awaitTermination())
 
     for k in range(batches):
         feed.push(k)
@@ -101,6 +81,5 @@ def event_time_reorder_stream(spark: SparkSession, base_dir: str, batches: int =
                                          SCHEMAS["phase_events"])
                    .withColumn("event_ts", F.col("event_ts") + F.expr("INTERVAL 1 DAY")))
     step()
-    step()
-    return (spark.read.schema(RELEASED_SCHEMA).parquet(f"{root}/released")
+    return (spark.read.schema(RELEASED_SCHEMA).parquet(f"{root}/released").select(*RELEASED_SCHEMA.fieldNames())
                  .where(F.col("intersection_id") != END_INTERSECTION))

@@ -51,3 +51,20 @@ def test_vehicle_pairs_read_only_needed_columns(spark):
     from eventide.plans import vehicles
     plan = _plan(vehicles.vehicle_speed_after_events(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<vehicle_id:string,event_type:string,event_ts:timestamp>" in plan
+
+
+def _stream(spark, tmp_path, table):
+    from eventide.sources.tables import SCHEMAS, read_stream
+    spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}")
+    return read_stream(spark, f"{tmp_path}/{table}", table)
+
+
+def _assert_state_without_python(df):
+    """A call to Python for each waiting row costs more than all other work on it."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "TransformWithState" not in plan
+
+
+def test_reordering_keeps_events_without_python(spark, tmp_path):
+    from eventide.streaming.reorder import reorder_stream
+    _assert_state_without_python(reorder_stream(_stream(spark, tmp_path, "phase_events")))
