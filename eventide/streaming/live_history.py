@@ -1,91 +1,23 @@
 """Live login alerts while stored login history is still arriving.
 
-Logins and history updates are two streams that feed one state per user.  They
-are taken in one order: an update arrives right after the login whose ``seq`` it
-names, and counts only for logins after that one.  Locations and devices stay
-apart, and an update never raises an alert.
+Logins and history updates are two streams that feed one state.  They are taken
+in one order: an update arrives right after the login whose ``seq`` it names,
+and counts only for logins after that one.  Locations and devices stay apart,
+and an update never raises an alert.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.inputs import raw
 from eventide.session import run_dir
-from eventide.sources.sinks import read_hourly_json, write_stream_hourly_json
-from eventide.streaming import ordered
-from eventide.streaming.login_alerts import ALERT_SCHEMA, alert_label, history_state
-from eventide.streaming.ordered import AT, InArrivalOrder, Replay, heartbeat, merged
+from eventide.streaming.login_alerts import (VALUES_SCHEMA, history_values, login_values, place, read_alerts,
+                                             stage_history, write_alerts)
+from eventide.streaming.ordered import ROCKSDB, Replay, append_new, heartbeat, in_arrival_order, merged
 
 NOBODY = "\u0000heartbeat"
-FIRST_PLACE = 86_400_000  # places are times after that of an empty watermark
-
-
-class LiveHistory(InArrivalOrder):
-    """Per user: known locations and devices, from history and earlier logins."""
-
-    waiting = "kind string, transaction_id string, location string, device string, event_ts timestamp"
-    output = ALERT_SCHEMA
-
-    def init(self, handle) -> None:
-        super().init(handle)
-        self.known = handle.getMapState("known", "kind string, is_null boolean, value string", "seen boolean")
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for kind, value in zip(initialState["kind"], initialState["value"]):
-            self.known.updateValue((kind, False, value), (True,))
-
-    def _learn(self, kind: str, value: str | None) -> bool:
-        """Adds a value; true if it was known."""
-        entry = (kind, value is None, value or "")
-        if self.known.containsKey(entry):
-            return True
-        self.known.updateValue(entry, (True,))
-        return False
-
-    def take(self, key, at_ms, rows):
-        # Copies of a login have its place in the order, too.
-        logins = {r[1]: r for r in rows if r[0] == "login"}
-        alerts = []
-        for _, transaction, location, device, event_ts in logins.values():
-            known = self._learn("location", location), self._learn("device", device)
-            if not all(known):
-                alerts.append((transaction, key[0], alert_label(*known), event_ts, *known))
-        for kind, _, location, device, _ in rows:
-            if kind == "location":
-                self._learn(kind, location)
-            elif kind == "device":
-                self._learn(kind, device)
-        return alerts
-
-
-def alert_stream(logins: DataFrame, updates: DataFrame, history: DataFrame) -> DataFrame:
-    """Alerts of a stream of logins; ``updates`` is a stream of late history."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cloudpickle.register_pickle_by_value(ordered)
-    cloudpickle.register_pickle_by_value(sys.modules[alert_label.__module__])
-
-    def place(seq):
-        return F.timestamp_millis(F.col(seq) + FIRST_PLACE)
-
-    arrivals = logins.select("user_id", place("seq").alias(AT), F.lit("login").alias("kind"), "transaction_id",
-                             F.col("location_id").alias("location"), F.col("device_id").alias("device"), "event_ts")
-    def told(kind, values):
-        found = F.array_compact(F.coalesce(F.col(values), F.array().cast("array<string>")))
-        return F.transform(found, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
-
-    # An update without values, such as a heartbeat, stays one row.
-    values = F.concat(told("location", "locations"), told("device", "devices"))
-    learned = updates.select("user_id", place("login_seq").alias(AT), F.explode_outer(values).alias("v")).select(
-        "user_id", AT, F.coalesce("v.kind", F.lit("nothing")).alias("kind"),
-        F.when(F.col("v.kind") == "location", F.col("v.value")).alias("location"),
-        F.when(F.col("v.kind") == "device", F.col("v.value")).alias("device"))
-    return merged(arrivals, learned).groupBy("user_id").transformWithStateInPandas(
-        LiveHistory(), ALERT_SCHEMA, "Append", "EventTime", initialState=history_state(history).groupBy("user_id"))
 
 
 def login_alerts_live_history(spark: SparkSession, base_dir: str, login_cuts: int = 3, update_cuts: int = 2) -> DataFrame:
@@ -93,17 +25,19 @@ def login_alerts_live_history(spark: SparkSession, base_dir: str, login_cuts: in
 
     The alerts go to JSON lines in hourly folders and are read back from there.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ordered.ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = run_dir(spark, "login-alerts-live-history")
-    logins, updates, history = (raw(spark, base_dir, t) for t in ("logins", "history_updates", "login_history"))
+    logins, updates = raw(spark, base_dir, "logins"), raw(spark, base_dir, "history_updates")
+    history = stage_history(raw(spark, base_dir, "login_history"), f"{root}/history")
     replay = Replay(spark, root, {"logins": (logins, "seq", login_cuts), "updates": (updates, "login_seq", update_cuts)})
 
     def step():
-        alerts = alert_stream(replay.stream("logins"), replay.stream("updates"), history)
-        write_stream_hourly_json(alerts, "event_ts", f"{root}/alerts", f"{root}/checkpoint").trigger(
-            availableNow=True).start().awaitTermination()
+        rows = merged(login_values(replay.stream("logins")),
+                      history_values(replay.stream("updates"), place("login_seq", after=True)))
+        append_new(in_arrival_order(rows), f"{root}/ordered", f"{root}/checkpoint")
+        write_alerts(spark.readStream.schema(VALUES_SCHEMA).parquet(f"{root}/ordered").unionByName(history), f"{root}/judged")
 
     last = max(logins.agg(F.max("seq")).first()[0] or 0, updates.agg(F.max("login_seq")).first()[0] or 0) + 10
     replay.run(step, {"logins": heartbeat(spark, logins.schema, F.lit(None), user_id=NOBODY, seq=last),
                       "updates": heartbeat(spark, updates.schema, F.lit(None), user_id=NOBODY, login_seq=last)})
-    return read_hourly_json(spark, f"{root}/alerts", ALERT_SCHEMA).drop("hour").where(F.col("user_id") != NOBODY)
+    return read_alerts(spark, f"{root}/judged").where(F.col("user_id") != NOBODY)

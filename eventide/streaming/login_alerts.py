@@ -1,31 +1,29 @@
 """Live login alerts: each login is judged against what arrived before it.
 
-A ``transformWithStateInPandas`` processor keyed by user keeps two map
-states, known locations and known devices (one entry per value, so a user's
-state grows by entry, never as one rewritten set).  History seeds the state
-before the first login.  The state lives in the checkpoint, so a restarted
-query neither repeats nor misses an alert; alerts go to a JSON-lines file
-sink in hourly folders, which commits each micro-batch once.
+The state is an aggregate that Spark keeps in the checkpoint: for every value a
+user has logged in with, or that history names, the first row that brought it.
+History comes before the first login.  A login raises an alert if it is the
+first row of its location or its device.  A restarted query neither repeats nor
+misses an alert: each micro-batch writes its JSON lines, in hourly folders, once.
 """
 
 from __future__ import annotations
 
-import sys
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+from eventide.operators.firstseen import determination
 from eventide.operators.sequential import arrival_chunk
 from eventide.plans.inputs import raw
-from eventide.plans.logins import LOGIN_ALERTS_IN_ARRIVAL_ORDER_SQL
-from eventide.session import run_dir
+from eventide.plans.logins import ALERT_COLUMNS, LOGIN_ALERTS_IN_ARRIVAL_ORDER_SQL
+from eventide.session import run_dir, write_once
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
-from eventide.sources.sinks import read_hourly_json, write_stream_hourly_json
+from eventide.sources.sinks import read_hourly_json, write_hourly_json
 from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.streaming.ordered import AT, ROCKSDB
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
@@ -35,97 +33,89 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("known_location", T.BooleanType()),
     T.StructField("known_device", T.BooleanType()),
 ])
-_VALUE_KEY = "is_null boolean, value string"
-_SEEN = "seen boolean"
-
-
-def alert_label(known_location: bool, known_device: bool) -> str:
-    # Same labels as the batch jobs (a known location with a new device reads
-    # UNKNOWN_LOCATION).
-    if known_location and known_device:
-        return "PASSED"
-    if not known_location and not known_device:
-        return "UNKNOWN_LOCATION_AND_DEVICE"
-    return "UNKNOWN_LOCATION" if known_location else "UNKNOWN_DEVICE"
-
-
-def _key(v):
-    return (True, "") if v is None or (isinstance(v, float) and pd.isna(v)) else (False, str(v))
-
-
-class KnownValues(StatefulProcessor):
-    """Per user: which locations and devices have been seen."""
-
-    def init(self, handle) -> None:
-        self.locations = handle.getMapState("locations", _VALUE_KEY, _SEEN)
-        self.devices = handle.getMapState("devices", _VALUE_KEY, _SEEN)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for kind, value in zip(initialState["kind"], initialState["value"]):
-            if value is None:
-                continue
-            state = self.locations if kind == "location" else self.devices
-            state.updateValue((False, value), (True,))
-
-    def handleInputRows(self, key, rows, timerValues):
-        logins = pd.concat(list(rows), ignore_index=True)
-        logins = logins.drop_duplicates("transaction_id").sort_values("seq", kind="stable")
-        out = []
-        for r in logins.itertuples(index=False):
-            loc, dev = _key(r.location_id), _key(r.device_id)
-            known_loc = self.locations.containsKey(loc)
-            known_dev = self.devices.containsKey(dev)
-            if not known_loc:
-                self.locations.updateValue(loc, (True,))
-            if not known_dev:
-                self.devices.updateValue(dev, (True,))
-            if not (known_loc and known_dev):
-                out.append((r.transaction_id, r.user_id, alert_label(known_loc, known_dev),
-                            r.event_ts, known_loc, known_dev))
-        yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
-
-    def close(self) -> None:
-        pass
-
-
-def history_state(history: DataFrame) -> DataFrame:
-    """History as (user_id, kind, value) rows for the processor's initial state."""
-    loc = history.select("user_id", F.lit("location").alias("kind"),
-                         F.explode("locations").alias("value"))
-    dev = history.select("user_id", F.lit("device").alias("kind"),
-                         F.explode("devices").alias("value"))
-    return loc.unionByName(dev).where(F.col("value").isNotNull()).distinct()
-
-
-def alert_stream(logins: DataFrame, history: DataFrame) -> DataFrame:
-    """Alerts of a login stream; no login is dropped for lateness."""
-    # Ship the processor by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    init = history_state(history).groupBy("user_id")
-    return (logins.groupBy("user_id")
-                  .transformWithStateInPandas(KnownValues(), ALERT_SCHEMA, "Append", "None",
-                                              initialState=init))
+# What a user was seen with, or is known to use (then without a transaction).
+VALUES_SCHEMA = "user_id string, at timestamp, transaction_id string, event_ts timestamp, locations array<string>, devices array<string>"
+_FIRST_PLACE = 86_400_000  # places are times after that of an empty watermark
+
+
+def place(seq: str, after: bool = False) -> Column:
+    """The place of a login in the order of arrival, or the one right after it."""
+    return F.timestamp_millis(2 * F.col(seq) + F.lit(_FIRST_PLACE + after))
+
+
+def login_values(logins: DataFrame) -> DataFrame:
+    return logins.select("user_id", place("seq").alias(AT), "transaction_id", "event_ts",
+                         F.array("location_id").alias("locations"), F.array("device_id").alias("devices"))
+
+
+def history_values(history: DataFrame, at: Column | None = None) -> DataFrame:
+    """Stored history, by default from before the first login."""
+    return history.select("user_id", (F.timestamp_millis(F.lit(0)) if at is None else at).alias(AT),
+                          F.lit(None).cast("string").alias("transaction_id"), F.lit(None).cast("timestamp").alias("event_ts"),
+                          F.array_compact("locations").alias("locations"), F.array_compact("devices").alias("devices"))
+
+
+def first_rows(values: DataFrame) -> DataFrame:
+    """Per user, kind and value: the first row with it."""
+    def each(column, kind):
+        return F.transform(F.coalesce(column, F.array().cast("array<string>")),
+                           lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    named = values.select("user_id", AT, "transaction_id", "event_ts", F.inline(F.concat(
+        each(F.col("locations"), "location"), each(F.col("devices"), "device"))))
+    first = F.min(F.struct(AT, "transaction_id", "event_ts")).alias("first")
+    return named.groupBy("user_id", "kind", "value").agg(first).select("user_id", "kind", "first.*")
+
+
+def write_alerts(values: DataFrame, path: str) -> None:
+    """Judges what is new in a stream of ``VALUES_SCHEMA``.  Micro-batches must
+    follow the order of ``at``; each writes to a folder of its own."""
+    def judge(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        earlier = session.read.parquet(f"{path}/newest/{number - 1}").first()[0] if number else None
+        # Values of earlier micro-batches come again when a login repeats them.
+        fresh = batch.where(F.col("transaction_id").isNotNull() & (F.col(AT) > F.coalesce(F.lit(earlier).cast("timestamp"), F.timestamp_millis(F.lit(0)))))
+        # Every attempt writes anew, as the state is updated by reading the batch, and once only.
+        firsts = f"{path}/firsts/{number}-{uuid.uuid4().hex[:12]}"
+        fresh.write.parquet(firsts)
+        fresh = session.read.schema(fresh.schema).parquet(firsts)
+        alerts = fresh.groupBy("user_id", "transaction_id").agg(
+            F.min("event_ts").alias("event_ts"), (~F.bool_or(F.col("kind") == "location")).alias("known_location"),
+            (~F.bool_or(F.col("kind") == "device")).alias("known_device"))
+        alerts = alerts.withColumn("determination", determination(F.col("known_location"), F.col("known_device")))
+        write_hourly_json(alerts.select(*ALERT_COLUMNS), "event_ts", f"{path}/alerts/batch={number}")
+        newest = fresh.agg(F.greatest(F.max(AT), F.lit(earlier).cast("timestamp")).alias(AT))
+        write_once(newest, f"{path}/newest/{number}").parquet(f"{path}/newest/{number}")
+
+    (first_rows(values).writeStream.outputMode("update").foreachBatch(judge)
+        .option("checkpointLocation", f"{path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return read_hourly_json(spark, f"{path}/alerts", ALERT_SCHEMA).select(*ALERT_COLUMNS)
+
+
+def stage_history(history: DataFrame, path: str) -> DataFrame:
+    """Stored history as a stream that ends after its first micro-batch."""
+    history_values(history).write.parquet(path)
+    return history.sparkSession.readStream.schema(VALUES_SCHEMA).parquet(path)
 
 
 def login_alerts_stream(spark: SparkSession, base_dir: str, batches: int = 5) -> DataFrame:
     """Replays the logins in arrival order over several restarts; returns the alerts."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     root = run_dir(spark, "login-alerts")
     logins = raw(spark, base_dir, "logins")
-    history = raw(spark, base_dir, "login_history")
-    stage_batches(logins, arrival_chunk(logins, "seq", -(-logins.count() // batches)),
+    history = stage_history(raw(spark, base_dir, "login_history"), f"{root}/history")
+    stage_batches(logins, arrival_chunk(logins, "seq", max(1, -(-logins.count() // batches))),
                   f"{root}/staged")
     order = [r[0] for r in spark.read.parquet(f"{root}/staged").select(BATCH).distinct()
              .orderBy(BATCH).collect()]
     feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["logins"].fieldNames())
     for b in order:
         feed.push(b)
-        q = write_stream_hourly_json(
-            alert_stream(read_stream(spark, f"{root}/source", "logins"), history),
-            "event_ts", f"{root}/alerts", f"{root}/checkpoint").trigger(availableNow=True).start()
-        q.awaitTermination()
-    return read_hourly_json(spark, f"{root}/alerts", ALERT_SCHEMA).drop("hour")
+        write_alerts(login_values(read_stream(spark, f"{root}/source", "logins")).unionByName(history), f"{root}/judged")
+    return read_alerts(spark, f"{root}/judged")
 
 
 # The live judge must end with the arrival-order alerts of the batch job.

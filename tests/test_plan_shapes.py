@@ -68,3 +68,10 @@ def _assert_state_without_python(df):
 def test_reordering_keeps_events_without_python(spark, tmp_path):
     from eventide.streaming.reorder import reorder_stream
     _assert_state_without_python(reorder_stream(_stream(spark, tmp_path, "phase_events")))
+
+
+def test_logins_wait_for_history_without_python(spark, tmp_path):
+    from eventide.streaming.login_alerts import history_values, login_values, place
+    from eventide.streaming.ordered import in_arrival_order, merged
+    updates = history_values(_stream(spark, tmp_path, "history_updates"), place("login_seq", after=True))
+    _assert_state_without_python(in_arrival_order(merged(login_values(_stream(spark, tmp_path, "logins")), updates)))
