@@ -75,3 +75,8 @@ def test_logins_wait_for_history_without_python(spark, tmp_path):
     from eventide.streaming.ordered import in_arrival_order, merged
     updates = history_values(_stream(spark, tmp_path, "history_updates"), place("login_seq", after=True))
     _assert_state_without_python(in_arrival_order(merged(login_values(_stream(spark, tmp_path, "logins")), updates)))
+
+
+def test_known_values_are_kept_without_python(spark, tmp_path):
+    from eventide.streaming.login_alerts import first_rows, login_values
+    _assert_state_without_python(first_rows(login_values(_stream(spark, tmp_path, "logins"))))
