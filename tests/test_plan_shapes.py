@@ -80,3 +80,10 @@ def test_logins_wait_for_history_without_python(spark, tmp_path):
 def test_known_values_are_kept_without_python(spark, tmp_path):
     from eventide.streaming.login_alerts import first_rows, login_values
     _assert_state_without_python(first_rows(login_values(_stream(spark, tmp_path, "logins"))))
+
+
+def test_trades_and_quotes_wait_without_python(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from eventide.streaming.stock_pricing import feed_in_order
+    trades, quotes = (_stream(spark, tmp_path, t).withColumn("at", F.col("event_ts")) for t in ("trades", "prices"))
+    _assert_state_without_python(feed_in_order(trades, quotes))
