@@ -34,13 +34,17 @@ def write_hourly_json(df: DataFrame, ts: str, path: str, keep_time: bool = True)
     """Writes JSON lines in hourly folders; an existing export is left as it is.
 
     Without ``keep_time``, ``ts`` only names the folders and is not in the lines.
+    The rows of an hour are brought together first: otherwise every task writes
+    a file into every folder.
     """
     rows = _with_hour(df, ts) if keep_time else _with_hour(df, ts).drop(ts)
-    write_once(rows, path).partitionBy(HOUR).options(encoding="UTF-8", **_LINES).json(path)
+    # Adaptive execution also splits an hour with very many rows; micro-batches run without it.
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    write_once(rows.hint("rebalance", F.col(HOUR)) if adaptive else rows.repartition(HOUR), path).partitionBy(HOUR).options(encoding="UTF-8", **_LINES).json(path)
 
 
 def write_stream_hourly_json(df: DataFrame, ts: str, path: str, checkpoint: str) -> DataStreamWriter:
-    return (_with_hour(df, ts).writeStream.format("json").outputMode("append")
+    return (_with_hour(df, ts).repartition(HOUR).writeStream.format("json").outputMode("append")
               .partitionBy(HOUR).options(**_LINES)
               .option("path", path).option("checkpointLocation", checkpoint))
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from eventide.plans.inputs import raw
 from eventide.plans.invoices import CONVERTED_COLUMNS, convert_at_latest, rate_list_entries
-from eventide.session import run_dir, write_once
+from eventide.session import keep_state_in_rocksdb, run_dir, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
-from eventide.streaming.ordered import ROCKSDB
 
 OUT_SCHEMA = ("organization_id string, id string, source_currency string, source_amount double, "
               "converted_currency string, converted_amount double, created_at timestamp, "
@@ -35,7 +34,7 @@ def convert_batch(batch: DataFrame, batch_id: int, rates_path: str, out_path: st
 
 def invoice_conversion_stream(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
     """Replays invoices and rate lists side by side; returns every converted batch."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_in_rocksdb(spark)
     root = run_dir(spark, "invoice-conversion")
     inv = raw(spark, base_dir, "invoices").withColumn("_arrival", F.monotonically_increasing_id())
     lists = raw(spark, base_dir, "rate_snapshots")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.inputs import raw
-from eventide.session import run_dir
+from eventide.session import keep_state_in_rocksdb, run_dir
 from eventide.streaming.login_alerts import (VALUES_SCHEMA, history_values, login_values, place, read_alerts,
                                              stage_history, write_alerts)
-from eventide.streaming.ordered import ROCKSDB, Replay, append_new, heartbeat, in_arrival_order, merged
+from eventide.streaming.ordered import Replay, append_new, heartbeat, in_arrival_order, merged
 
 NOBODY = "\u0000heartbeat"
 
@@ -25,7 +25,7 @@ def login_alerts_live_history(spark: SparkSession, base_dir: str, login_cuts: in
 
     The alerts go to JSON lines in hourly folders and are read back from there.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_in_rocksdb(spark)
     root = run_dir(spark, "login-alerts-live-history")
     logins, updates = raw(spark, base_dir, "logins"), raw(spark, base_dir, "history_updates")
     history = stage_history(raw(spark, base_dir, "login_history"), f"{root}/history")

@@ -19,11 +19,11 @@ from eventide.operators.firstseen import determination
 from eventide.operators.sequential import arrival_chunk
 from eventide.plans.inputs import raw
 from eventide.plans.logins import ALERT_COLUMNS, LOGIN_ALERTS_IN_ARRIVAL_ORDER_SQL
-from eventide.session import run_dir, write_once
+from eventide.session import keep_state_in_rocksdb, run_dir, write_once
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
 from eventide.sources.sinks import read_hourly_json, write_hourly_json
 from eventide.sources.tables import SCHEMAS, read_stream
-from eventide.streaming.ordered import AT, ROCKSDB
+from eventide.streaming.ordered import AT
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
@@ -103,7 +103,7 @@ def stage_history(history: DataFrame, path: str) -> DataFrame:
 
 def login_alerts_stream(spark: SparkSession, base_dir: str, batches: int = 5) -> DataFrame:
     """Replays the logins in arrival order over several restarts; returns the alerts."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_in_rocksdb(spark)
     root = run_dir(spark, "login-alerts")
     logins = raw(spark, base_dir, "logins")
     history = stage_history(raw(spark, base_dir, "login_history"), f"{root}/history")

@@ -22,7 +22,7 @@ from eventide.functions.signals import CYCLE_LENGTH, EMERGENCY_PHASE
 from eventide.operators.sequential import arrival_chunk
 from eventide.plans.inputs import raw
 from eventide.plans.signals import PHASE_VIOLATIONS_SQL
-from eventide.session import run_dir
+from eventide.session import keep_state_in_rocksdb, run_dir
 from eventide.sources.replay import BATCH, FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
 
@@ -83,8 +83,7 @@ def violation_stream(events: DataFrame) -> DataFrame:
 
 def live_phase_violations(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Replays phase events in arrival order through the live validator."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    keep_state_in_rocksdb(spark)
     root = run_dir(spark, "phase-validator")
     ev = raw(spark, base_dir, "phase_events")
     stage_batches(ev, arrival_chunk(ev, "seq", -(-ev.count() // batches)), f"{root}/staged")

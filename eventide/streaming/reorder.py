@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from eventide.functions.time import bucket_of
 from eventide.operators.sequential import running_aggregate, time_bucket_seconds
 from eventide.plans.inputs import raw
-from eventide.session import run_dir, write_once
+from eventide.session import keep_state_in_rocksdb, run_dir, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.tables import SCHEMAS, read_stream
-from eventide.streaming.ordered import ROCKSDB, append_new
+from eventide.streaming.ordered import append_new
 
 RELEASED_SCHEMA = T.StructType([
     T.StructField("intersection_id", T.StringType()),
@@ -59,7 +59,7 @@ def number_batch(batch: DataFrame, number: int, path: str) -> None:
 
 def event_time_reorder_stream(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Replays phase events in arrival order; returns the released sequence."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_in_rocksdb(spark)
     root = run_dir(spark, "reorder")
     ev = raw(spark, base_dir, "phase_events")
     lo, hi = ev.agg(F.min("seq"), F.max("seq")).first()
