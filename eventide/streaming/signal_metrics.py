@@ -23,11 +23,12 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from eventide.functions.signals import emergency_flag
 from eventide.plans.inputs import raw
 from eventide.plans.signals import SIGNAL_METRICS_NO_DELAY_JOB_SQL
-from eventide.session import run_dir
+from eventide.session import run_dir, small_state, write_once
 from eventide.sources.replay import FolderFeed, stage_batches
 from eventide.sources.sinks import read_hourly_json, write_stream_hourly_json
 from eventide.sources.tables import SCHEMAS, read_stream
-from eventide.streaming.arrivals import judge_arrivals, late_records, on_time_stream
+from eventide.streaming.arrivals import judge_batch, late_records, new_records, on_time_stream
+from eventide.streaming.ordered import append_new
 
 METRIC_SCHEMA = T.StructType([
     T.StructField("intersection_id", T.StringType()),
@@ -36,16 +37,16 @@ METRIC_SCHEMA = T.StructType([
     T.StructField("phases", T.LongType()),
     T.StructField("emergency_phases", T.LongType()),
 ])
+WINDOW_SECONDS = 300
+DISORDER_SECONDS = 600
 END_INTERSECTION = "\u0000end-of-replay"
 
 
 def _phase_counts(events: DataFrame, window: Column) -> DataFrame:
-    """Phases per intersection and window.  Copies of an event are dropped
-    within each window, so a late event counts wherever its window is open."""
-    return (events.groupBy("intersection_id", "event_id", window.alias("w"))
-                  .agg(F.max(emergency_flag()).alias("emergency"))
-                  .groupBy("intersection_id", "w")
-                  .agg(F.count(F.lit(1)).alias("phases"), F.sum("emergency").alias("emergency_phases"))
+    """Phases per intersection and window of events without copies.  The state
+    holds one row for each open window, however many events it has."""
+    return (events.groupBy("intersection_id", window.alias("w"))
+                  .agg(F.count(F.lit(1)).alias("phases"), F.sum(emergency_flag()).cast("long").alias("emergency_phases"))
                   .select("intersection_id", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "phases", "emergency_phases"))
 
@@ -68,11 +69,17 @@ def run_no_delay_job(spark: SparkSession, base_dir: str, batches: int = 8) -> tu
 
     def count():
         on_time = on_time_stream(spark, "phase_events", f"{root}/arrivals")
-        (write_stream_hourly_json(no_delay_stream(on_time), "window_start", f"{root}/metrics", f"{root}/checkpoint")
-            .trigger(availableNow=True).start().awaitTermination())
+        with small_state(spark):
+            (write_stream_hourly_json(no_delay_stream(on_time), "window_start", f"{root}/metrics", f"{root}/checkpoint")
+                .trigger(availableNow=True).start().awaitTermination())
+
+    def judge(batch, number):
+        fresh = new_records(batch, number, "event_id", WINDOW_SECONDS, f"{root}/arrivals")
+        judge_batch(fresh, number, "seq", closes, 0, f"{root}/arrivals")
 
     def run_once():
-        judge_arrivals(spark, f"{root}/source", "phase_events", "seq", closes, 0, f"{root}/arrivals")
+        (read_stream(spark, f"{root}/source", "phase_events").writeStream.foreachBatch(judge)
+            .option("checkpointLocation", f"{root}/arrivals/checkpoint").trigger(availableNow=True).start().awaitTermination())
         count()
 
     for k in range(batches if hi is not None else 0):
@@ -127,8 +134,8 @@ class RunningTotals(StatefulProcessor):
         pass
 
 
-def sliding_stream(events: DataFrame, disorder: str = "10 minutes") -> DataFrame:
-    return _phase_counts(events.withWatermark("event_ts", disorder), F.window("event_ts", "5 minutes", "1 minute"))
+def sliding_stream(events: DataFrame) -> DataFrame:
+    return _phase_counts(events.withWatermark("event_ts", f"{DISORDER_SECONDS} seconds"), F.window("event_ts", "5 minutes", "1 minute"))
 
 
 def running_stream(sliding: DataFrame) -> DataFrame:
@@ -151,15 +158,13 @@ def rollup_stream(sliding: DataFrame) -> DataFrame:
 def signal_metrics_stream(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Sliding counts staged once and fanned out to running totals and rollups.
 
-    Three queries: the sliding-window count (10 minutes of allowed disorder)
+    Four queries: the first drops repeated deliveries; the sliding-window count (10 minutes of allowed disorder)
     appends closed windows to a parquet stage; a keyed-state query turns them
     into running totals; a watermarked 15-minute window rolls them up by
     their last instant.  The phase events are replayed in arrival order with
     restarts between micro-batches; two far-future marker events at the end
     close every real window.  Returns both outputs, told apart by ``output``.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     root = run_dir(spark, "signal-metrics")
     ev = raw(spark, base_dir, "phase_events")
     lo, hi = ev.agg(F.min("seq"), F.max("seq")).first()
@@ -167,16 +172,22 @@ def signal_metrics_stream(spark: SparkSession, base_dir: str, batches: int = 4)
     stage_batches(ev, F.floor((F.col("seq") - F.lit(lo or 0)) / width), f"{root}/staged")
     feed = FolderFeed(spark, f"{root}/staged", f"{root}/source", SCHEMAS["phase_events"].fieldNames())
 
-    def run(df, name):
-        (df.writeStream.format("parquet").outputMode("append")
-           .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/ck_{name}")
-           .trigger(availableNow=True).start().awaitTermination())
+    def run(df, name, provider="HDFSBackedStateStoreProvider"):
+        with small_state(spark, provider):
+            append_new(df, f"{root}/{name}", f"{root}/ck_{name}")
+
+    def keep_new(batch, number):
+        path = f"{root}/events/{number}"
+        fresh = new_records(batch, number, "event_id", DISORDER_SECONDS + WINDOW_SECONDS, f"{root}/arrivals")
+        write_once(fresh, path).parquet(path)
 
     def step():
-        run(sliding_stream(read_stream(spark, f"{root}/source", "phase_events")), "sliding")
-        staged = spark.readStream.schema(SLIDING_SCHEMA).parquet(f"{root}/sliding")
-        run(running_stream(staged), "running")
+        (read_stream(spark, f"{root}/source", "phase_events").writeStream.foreachBatch(keep_new)
+            .option("checkpointLocation", f"{root}/ck_events").trigger(availableNow=True).start().awaitTermination())
+        events = spark.readStream.schema(SCHEMAS["phase_events"]).option("recursiveFileLookup", "true").parquet(f"{root}/events")
+        run(sliding_stream(events), "sliding")
         run(rollup_stream(spark.readStream.schema(SLIDING_SCHEMA).parquet(f"{root}/sliding")), "rollup")
+        run(running_stream(spark.readStream.schema(SLIDING_SCHEMA).parquet(f"{root}/sliding")), "running", "RocksDBStateStoreProvider")
 
     for k in range(batches):
         feed.push(k)
