@@ -119,16 +119,18 @@ class RunningTotals(StatefulProcessor):
         self.totals = handle.getValueState("totals", "start timestamp, phases long, emergency long")
 
     def handleInputRows(self, key, rows, timerValues):
-        results = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
-        start, phases, emergency = self.totals.get() if self.totals.exists() else (None, 0, 0)
-        out = []
-        for r in results.itertuples(index=False):
-            start = r.window_start if start is None else min(start, r.window_start)
-            phases += int(r.phases)
-            emergency += int(r.emergency_phases)
-            out.append((r.intersection_id, start, r.window_end, phases, emergency))
-        self.totals.update((start, phases, emergency))
-        yield pd.DataFrame(out, columns=RUNNING_SCHEMA.fieldNames())
+        out = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable", ignore_index=True)
+        out["window_start"] = out["window_start"].cummin()
+        for name in ("phases", "emergency_phases"):
+            out[name] = out[name].cumsum()
+        if self.totals.exists():
+            start, phases, emergency = self.totals.get()
+            out["window_start"] = out["window_start"].clip(upper=pd.Timestamp(start))
+            out["phases"] += phases
+            out["emergency_phases"] += emergency
+        last = out.iloc[-1]
+        self.totals.update((last["window_start"], int(last["phases"]), int(last["emergency_phases"])))
+        yield out[RUNNING_SCHEMA.fieldNames()]
 
     def close(self) -> None:
         pass

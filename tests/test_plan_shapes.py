@@ -87,3 +87,11 @@ def test_trades_and_quotes_wait_without_python(spark, tmp_path):
     from eventide.streaming.stock_pricing import feed_in_order
     trades, quotes = (_stream(spark, tmp_path, t).withColumn("at", F.col("event_ts")) for t in ("trades", "prices"))
     _assert_state_without_python(feed_in_order(trades, quotes))
+
+
+def test_sliding_counts_keep_one_state_row_per_window(spark, tmp_path):
+    """The state must not hold every event once for each window it falls into."""
+    from eventide.streaming.signal_metrics import sliding_stream
+    counted = sliding_stream(_stream(spark, tmp_path, "phase_events"))
+    plan = counted._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate [") == 1
