@@ -13,6 +13,9 @@ edges, all of one mark.  Such a crowded mark is not gathered in one task: its
 stretches are cut again by longer marks, which fewer of them share.  What is
 crowded even then, such as long texts that repeat one word or line, is settled by
 counting the hashes of its 400-byte strings, which Spark does in parts.
+
+Passages of over 50 words may be shorter than that.  They stay in the text, but
+can be reported: see ``shared_passages``.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.batches import dealt_by, read_documents, sized_slices, stored
+from eventide.llm.batches import dealt_by, joined_bytes, read_documents, sized_slices, stored, texts_of
 from eventide.session import run_dir
 
 LENGTH = 400
@@ -36,10 +39,13 @@ CROWD = 2000  # different stretches of a mark that one suffix array takes
 CROWD_BYTES = 1 << 20  # and their bytes
 WORD = 7  # symbols that the first sort compares
 STRINGS = 1 << 16  # string hashes in a batch
+PASSAGE_WORDS = 51
+SAMPLE_WORDS = 40  # words of a passage that are compared
 PARTS = "mark long, row long, start long, data binary, crowded boolean"
 PART_NAMES = ["mark", "row", "start", "data", "crowded"]
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 def _powers(n: int, base: int = _BASE) -> np.ndarray:
@@ -57,6 +63,33 @@ def string_hashes(text: bytes, size: int) -> np.ndarray:
     return low ^ (low >> np.uint64(29))
 
 
+def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of ``values`` from each start to its end, wherever they stand."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _powers(len(values)))))
+    low = (sums[ends] - sums[starts]) * _powers(len(values) + 1, pow(_BASE, -1, 1 << 64))[starts]
+    low = (low ^ (low >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return low ^ (low >> np.uint64(29))
+
+
+def passage_marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and marks: each passage of 51 words has the smallest hash
+    of 40 neighbouring words in it as its mark, named once for neighbours."""
+    data, bounds = joined_bytes(texts)
+    inside = np.concatenate(([False], ~_SPACE[data]))  # every text ends with a line feed
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    words, text = _span_hashes(_RANDOM[data], starts, ends), np.searchsorted(bounds, starts, "right") - 1
+    places = np.arange(len(words) - SAMPLE_WORDS + 1)
+    low = _span_hashes(words, places, places + SAMPLE_WORDS)
+    low = np.lib.stride_tricks.sliding_window_view(low, PASSAGE_WORDS - SAMPLE_WORDS + 1).min(axis=1)
+    whole = np.flatnonzero(text[:len(low)] == text[PASSAGE_WORDS - 1:])
+    low, text = low[whole], text[whole]
+    first = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (text[1:] != text[:-1])))[:len(low)])
+    return text[first], low[first].view(np.int64)
+
+
 def stretches(text: bytes, length: int = LENGTH, mark: int = MARK) -> list[tuple[int, int, int, int, bool]]:
     """``(mark, hash, start, end, again)`` of the stretches of a text;
     neighbouring ones overlap by ``length`` - 1 bytes.  ``again`` tells that the
@@ -248,17 +281,37 @@ def _cut_again(crowded: DataFrame, length: int, mark: int, crowd: int, crowd_byt
     return _copied(pieces, kinds), stored(left, f"{path}-parts")
 
 
+def shared_passages(texts: DataFrame, row: str, text: str = "text") -> DataFrame:
+    """``row`` and ``n_shared``: the marks of a text that another text has too.
+
+    Each passage of over 50 words that also stands in another text adds to it,
+    and nothing does that shares fewer than 40 words in a row.  Texts without
+    one are missing.
+    """
+    def mark(batches):
+        for batch in sized_slices(batches, text):
+            number, marks = passage_marks(texts_of(batch, text))
+            yield pa.RecordBatch.from_arrays([batch.column(row).take(pa.array(number)), pa.array(marks)], names=["row", "mark"])
+
+    marks = texts.select(text, row).mapInArrow(mark, "row long, mark long")
+    shared = marks.groupBy("mark").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("mark")
+    return marks.join(shared, "mark").groupBy(F.col("row").alias(row)).agg(F.count("*").alias("n_shared"))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crowd_bytes: int = CROWD_BYTES,
-                   length: int = LENGTH) -> DataFrame:
+                   length: int = LENGTH, passages: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary: what is left), ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``length`` bytes covers it that also starts anywhere else,
     in the same text or another.  Null texts count as empty; shorter texts stay.
     Marks with more than ``crowd`` different stretches, or ``crowd_bytes`` in
     them, are cut again and at last counted by string, with the same result.
+    With ``passages``, ``n_shared`` tells how much of a text stands in passages of
+    over 50 words that another text has too, also where they are not removed.
     """
     stage = run_dir(docs.sparkSession, "repeats")
     texts = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{stage}/texts")
+    shared = stored(shared_passages(texts, "_row", text), f"{stage}/passages") if passages else None
 
     def mark(batches):
         for batch in sized_slices(batches, text):
@@ -306,8 +359,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, crow
     counted = counted.withColumn("first", F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")).withColumn(
         "span", F.sum("first").over(order)).groupBy("row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
     spans = reduce(DataFrame.unionByName, [*spans, counted]).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = texts.join(spans, "_row", "left").drop("_row")
     kept = [f for f in docs.schema.fields if f.name not in ("kept", "n_removed", "n_spans")]
+    if passages:
+        kept = [f for f in kept if f.name != "n_shared"] + [T.StructField("n_shared", T.LongType())]
+        texts = texts.drop("n_shared").join(shared, "_row", "left").fillna(0, "n_shared")
+    joined = texts.join(spans, "_row", "left").drop("_row")
     schema = T.StructType(kept + [T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
                                   T.StructField("n_spans", T.LongType())])
 
@@ -335,7 +391,7 @@ def _without(data: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What every document loses when repeated passages go."""
-    return remove_repeats(read_documents(spark, tables_dir, "doc_id", "text")).select(
+    """What every document loses when repeated passages go, and what it shares in shorter ones."""
+    return remove_repeats(read_documents(spark, tables_dir, "doc_id", "text"), passages=True).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), "n_shared")

@@ -99,6 +99,18 @@ def test_thresholds_add_up():
     assert sum(t + 1 for t in chosen) == 4 and chosen == [0, 1, 0, -1]
 
 
+def test_shared_passages_of_over_50_words_are_reported(spark):
+    # Made-up texts of random words; two pairs share 51 and 39 words, one text repeats itself.
+    rng = np.random.default_rng(3)
+    words = lambda n: ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n)]
+    long, short, own = words(51), words(39), words(60)
+    texts = [words(30) + long + words(9), words(7) + long, long, words(70) + short, short + words(70), own + words(3) + own, words(50), []]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(8, None)]
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), passages=True).collect()}
+    assert [found[i].n_shared > 0 for i in range(9)] == [True] * 3 + [False] * 6
+    assert all(found[i].n_removed == 0 for i in range(9))
+
+
 def test_passages_of_short_and_long_items():
     search = decontaminate.Passages([(1, "one two three four five six seven eight nine ten eleven"), (2, "Short item"), (3, None)])
     n, hit, items = search.hits("x one two three, four five six seven eight nine TEN y short-item")
